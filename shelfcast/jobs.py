@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import panel
+from shelfcast.operators import features, panel
 from shelfcast.sources import sales as sales_ops
 from shelfcast.sources.tables import load_tables
 
@@ -59,6 +59,18 @@ class Context:
         """Last training day before the holdout: history end minus the holdout length."""
         return self.history_end - dt.timedelta(days=HOLDOUT_DAYS)
 
+    @property
+    def panel(self) -> DataFrame:
+        return self._memo("panel", lambda: panel.curated_panel(
+            self.valid, self.table("sales_plan"), self.table("item_catalog"), self.table("store_master"),
+            self.table("oil_prices"), self.table("holiday_events"), self.table("store_transactions")))
+
+    @property
+    def features(self):
+        """(feature table, FeatureSpec) over the curated panel, history and plan."""
+        return self._memo("features", lambda: features.feature_table(
+            self.panel, panel.oil_lag_features(self.table("oil_prices"))))
+
     @property
     def grid(self) -> DataFrame:
         return self._memo("grid", lambda: panel.sales_grid(self.valid, self.table("item_catalog"), self.history_end))
@@ -130,3 +142,47 @@ def curated_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel.curated_panel(ctx.valid, ctx.table("sales_plan"), ctx.table("item_catalog"),
                                ctx.table("store_master"), ctx.table("oil_prices"),
                                ctx.table("holiday_events"), ctx.table("store_transactions"))
+
+
+# ---------------------------------------------------------------- features
+
+def sales_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return features.sales_lags(ctx.grid)
+
+
+def rolling_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return features.rolling_window_stats(ctx.grid)
+
+
+def promotion_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return features.promotion_recency(ctx.grid)
+
+
+def prior_promo_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return features.prior_promo_means(ctx.grid)
+
+
+def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return features.calendar_features(ctx.grid)
+
+
+def transaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "store_transactions")
+    return features.transaction_features(ctx.table("store_transactions"))
+
+
+def leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return features.leakage_check(ctx.grid)
+
+
+def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "sales_plan", "item_catalog", "store_master",
+               "oil_prices", "holiday_events", "store_transactions")
+    table, _ = ctx.features
+    return table
