@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import features, panel
+from shelfcast.operators import features, panel, profiling
 from shelfcast.sources import sales as sales_ops
 from shelfcast.sources.tables import load_tables
 
@@ -186,3 +186,55 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
                "oil_prices", "holiday_events", "store_transactions")
     table, _ = ctx.features
     return table
+
+
+# ---------------------------------------------------------------- series statistics
+
+def series_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return profiling.series_profile(ctx.grid)
+
+
+def demand_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return profiling.demand_class_counts(profiling.series_profile(ctx.grid))
+
+
+def representative_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return profiling.representative_series(profiling.series_profile(ctx.grid))
+
+
+def lag_autocorrelation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return profiling.lag_autocorrelation(ctx.grid)
+
+
+def theil_sen_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return profiling.theil_sen_trend(ctx.grid)
+
+
+def promotion_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return profiling.promotion_effects(ctx.grid)
+
+
+def day_of_week_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return profiling.day_of_week_effects(ctx.grid)
+
+
+def holiday_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog", "holiday_events", "store_master")
+    return profiling.holiday_effects(ctx.grid, ctx.table("holiday_events"), ctx.table("store_master"))
+
+
+def oil_sales_spearman(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog", "oil_prices")
+    return profiling.oil_sales_spearman(ctx.grid, ctx.table("oil_prices"))
+
+
+def sales_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return profiling.sales_summaries(ctx.grid)
