@@ -12,8 +12,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfcast.operators import features, panel, profiling
+from shelfcast.operators import baselines, evaluation, features, panel, profiling
 from shelfcast.sources import sales as sales_ops
 from shelfcast.sources.tables import load_tables
 
@@ -238,3 +239,106 @@ def oil_sales_spearman(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
     return profiling.sales_summaries(ctx.grid)
+
+
+# ---------------------------------------------------------------- forecasts and their evaluation
+
+def _scored(ctx: Context) -> DataFrame:
+    return ctx._memo("scored", lambda: evaluation.scored_forecasts(
+        ctx.table("forecast_runs"), ctx.grid, ctx.history_end))
+
+
+def _fold_cutoffs(ctx: Context) -> list[dt.date]:
+    folds = baselines.temporal_folds(ctx.valid.select("date"), HORIZON, VALIDATION_FOLDS, HOLDOUT_DAYS)
+    return [r["train_end"] for r in folds.filter(F.col("window") != "holdout").collect()]
+
+
+def _validation_summary(ctx: Context) -> DataFrame:
+    scores = evaluation.fold_scores(_scored(ctx))
+    return evaluation.validation_summary(scores, _fold_cutoffs(ctx))
+
+
+def forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog")
+    return evaluation.forecast_metrics(_scored(ctx))
+
+
+def segmented_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog")
+    return evaluation.segmented_metrics(_scored(ctx))
+
+
+def hierarchy_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog", "store_master")
+    return evaluation.hierarchy_metrics(_scored(ctx), ctx.table("store_master"))
+
+
+def forecast_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "forecast_runs")
+    runs = ctx.table("forecast_runs")
+    return evaluation.forecast_rollup(runs, panel.max_date(runs, "cutoff"))
+
+
+def bottom_up_coherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "forecast_runs")
+    runs = ctx.table("forecast_runs")
+    return evaluation.bottom_up_coherence(runs, evaluation.rollup_levels(runs))
+
+
+def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog")
+    return _validation_summary(ctx)
+
+
+def select_champion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog")
+    return evaluation.select_champion(_validation_summary(ctx))
+
+
+def gain_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog")
+    summary = _validation_summary(ctx)
+    return evaluation.gain_vs_baseline(summary, evaluation.select_champion(summary))
+
+
+def forecast_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "forecast_runs")
+    runs = ctx.table("forecast_runs")
+    final = runs.filter((F.col("cutoff") == F.lit(panel.max_date(runs, "cutoff"))) & (F.col("model") == "gbt_medium"))
+    return evaluation.forecast_lookup(final, family="DAIRY", start_date=dt.date(2017, 8, 20),
+                                      end_date=dt.date(2017, 8, 25))
+
+
+def actual_vs_forecast_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog")
+    return evaluation.actual_vs_forecast_long(_scored(ctx))
+
+
+def temporal_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history")
+    return baselines.temporal_folds(ctx.table("sales_history").select("date"), HORIZON, VALIDATION_FOLDS, HOLDOUT_DAYS)
+
+
+def forecast_seasonal_naive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return baselines.seasonal_naive(ctx.grid, ctx.training_end, HORIZON)
+
+
+def forecast_four_week_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return baselines.four_week_mean(ctx.grid, ctx.training_end, HORIZON)
+
+
+def forecast_dow_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return baselines.dow_mean(ctx.grid, ctx.training_end, HORIZON)
+
+
+def forecast_croston(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return baselines.croston(ctx.grid, ctx.training_end, HORIZON)
+
+
+def forecast_tsb(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return baselines.tsb(ctx.grid, ctx.training_end, HORIZON)
