@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import baselines, evaluation, features, panel, profiling
+from shelfcast.operators import audit, baselines, evaluation, features, panel, profiling, replenishment, scope
 from shelfcast.sources import sales as sales_ops
-from shelfcast.sources.tables import load_tables
+from shelfcast.sources import sinks
+from shelfcast.sources.tables import RAW_TABLES, load_tables
 
 HORIZON = 16
 HOLDOUT_DAYS = 16
@@ -342,3 +343,108 @@ def forecast_croston(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_tsb(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
     return baselines.tsb(ctx.grid, ctx.training_end, HORIZON)
+
+
+# ---------------------------------------------------------------- audit, typing and scope
+
+def raw_table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit every raw table (failing on missing ones) and land the audit as a result table."""
+    tables = load_tables(spark, tables_dir, RAW_TABLES)
+    return sinks.write_result_table(audit.raw_table_audit(spark, tables), "raw_table_audit")
+
+
+def typed_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the typed fact table (one row per id, parsed quantity, parse-error flag), partitioned by date."""
+    ctx = _ctx(spark, tables_dir, "sales_history")
+    typed = sales_ops.typed_sales(ctx.table("sales_history"))
+    return sinks.write_result_table(typed, "typed_sales", partition_by=["date"])
+
+
+def _scope_window(ctx: Context):
+    def build():
+        row = scope.scope_dates(ctx.table("sales_history")).first()
+        return row["selection_window_start"], row["selection_date_max"], row["history_start"]
+    return ctx._memo("scope_window", build)
+
+
+def scope_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history")
+    return scope.scope_dates(ctx.table("sales_history"))
+
+
+def store_volume_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "store_master")
+    lo, hi, _ = _scope_window(ctx)
+    return scope.store_volume_stats(ctx.valid, ctx.table("store_master"), lo, hi)
+
+
+def _chosen_stores(ctx: Context) -> DataFrame:
+    lo, hi, _ = _scope_window(ctx)
+    return scope.select_stores_diverse(scope.store_volume_stats(ctx.valid, ctx.table("store_master"), lo, hi), n=8)
+
+
+def select_stores_diverse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "store_master")
+    return _chosen_stores(ctx)
+
+
+def _family_stats(ctx: Context) -> DataFrame:
+    lo, hi, _ = _scope_window(ctx)
+    return scope.family_selection_stats(ctx.valid, ctx.table("item_catalog"), _chosen_stores(ctx), lo, hi)
+
+
+def family_selection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog", "store_master")
+    return _family_stats(ctx)
+
+
+def select_families_quota(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog", "store_master")
+    return scope.select_families_quota(_family_stats(ctx), n=12)
+
+
+def scope_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run's scope as a one-row manifest, also landed as a JSON document."""
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog", "store_master")
+    manifest = scope.scope_manifest(scope.scope_dates(ctx.table("sales_history")), _chosen_stores(ctx),
+                                    scope.select_families_quota(_family_stats(ctx), n=12))
+    return sinks.write_json_manifest(spark, manifest, "scope_manifest")
+
+
+def _family_weights(ctx: Context) -> DataFrame:
+    _, _, history_start = _scope_window(ctx)
+    return scope.family_weights(ctx.valid, ctx.table("item_catalog"), history_start, ctx.training_end)
+
+
+def family_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return _family_weights(ctx)
+
+
+def weighted_rmsle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog")
+    return evaluation.weighted_rmsle(_scored(ctx), _family_weights(ctx))
+
+
+# ---------------------------------------------------------------- replenishment
+
+def _outcomes(ctx: Context) -> DataFrame:
+    cutoff = ctx.training_end
+    scored = _scored(ctx).filter(F.col("cutoff") == F.lit(cutoff))
+    safety = replenishment.safety_stock(ctx.grid, cutoff)
+    return replenishment.replenishment_outcomes(scored, safety)
+
+
+def safety_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return replenishment.safety_stock(ctx.grid, ctx.training_end)
+
+
+def replenishment_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog")
+    return _outcomes(ctx)
+
+
+def policy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog")
+    return replenishment.policy_comparison(_outcomes(ctx))
