@@ -14,7 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators import audit, baselines, evaluation, features, panel, profiling, replenishment, scope
+from shelfcast.functions.sizing import broadcast_if_small
+from shelfcast.operators import (audit, baselines, diagnostics, drift, evaluation, features, panel, profiling,
+                                 replenishment, scope)
 from shelfcast.sources import sales as sales_ops
 from shelfcast.sources import sinks
 from shelfcast.sources.tables import RAW_TABLES, load_tables
@@ -448,3 +450,75 @@ def replenishment_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def policy_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog")
     return replenishment.policy_comparison(_outcomes(ctx))
+
+
+# ---------------------------------------------------------------- feature diagnostics
+
+def feature_missingness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return diagnostics.feature_missingness(features.lag_window_table(ctx.grid), diagnostics.lag_window_features())
+
+
+def correlated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return diagnostics.correlated_pairs(features.lag_window_table(ctx.grid), diagnostics.lag_window_features())
+
+
+def feature_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return diagnostics.feature_screening(features.lag_window_table(ctx.grid), diagnostics.lag_window_features(),
+                                         ctx.training_end)
+
+
+def impute_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog", "store_master")
+    types = panel.unique_stores(ctx.table("store_master")).select("store_nbr", "type")
+    table = features.sales_lags(ctx.grid).join(broadcast_if_small(types), "store_nbr", "left")
+    coded = diagnostics.impute_encode(table, ["sales_lag_7"], ["family", "type"], ctx.training_end)
+    return coded.select("store_nbr", "family", "date", "sales_lag_7_filled", "sales_lag_7_missing",
+                        "family_code", "type_code")
+
+
+def mutual_information(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    table = features.lag_window_table(ctx.grid).join(ctx.grid.select("store_nbr", "family", "date", "sales"),
+                                                      ["store_nbr", "family", "date"])
+    return diagnostics.mutual_information(table, diagnostics.lag_window_features())
+
+
+# ---------------------------------------------------------------- drift
+
+DRIFT_REFERENCE_DAYS = 90
+
+
+def _drift_windows(ctx: Context):
+    holdout_start = ctx.training_end + dt.timedelta(days=1)
+    reference = (holdout_start - dt.timedelta(days=DRIFT_REFERENCE_DAYS), ctx.training_end)
+    return reference, (holdout_start, ctx.history_end)
+
+
+def population_stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    (r0, r1), (c0, c1) = _drift_windows(ctx)
+    grid = ctx.grid
+    return drift.population_stability_index(grid.filter(F.col("date").between(r0, r1)),
+                                            grid.filter(F.col("date").between(c0, c1)), "sales")
+
+
+def drift_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "sales_plan", "item_catalog", "store_master",
+               "oil_prices", "holiday_events", "store_transactions")
+    table, spec = ctx.features
+    reference, current = _drift_windows(ctx)
+    return drift.drift_snapshot(table, spec.numeric, spec.categorical, reference, current)
+
+
+def unseen_category_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "sales_plan", "item_catalog", "store_master",
+               "oil_prices", "holiday_events", "store_transactions")
+    table, spec = ctx.features
+    reference, current = _drift_windows(ctx)
+    tagged = drift._periods(table, reference, current)
+    long = tagged.select("period", *[F.col(c).cast("string").alias(c) for c in spec.categorical]).unpivot(
+        ["period"], spec.categorical, "feature", "value")
+    return drift.unseen_category_rate(long)
