@@ -356,10 +356,16 @@ def raw_table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def typed_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the typed fact table (one row per id, parsed quantity, parse-error flag), partitioned by date."""
+    """Land the typed fact table partitioned by date, and quarantine unparseable rows beside it.
+
+    Both tables are overwritten; the returned frame reads the landed typed table back,
+    so later work starts from the written files rather than the raw scan.
+    """
     ctx = _ctx(spark, tables_dir, "sales_history")
-    typed = sales_ops.typed_sales(ctx.table("sales_history"))
-    return sinks.write_result_table(typed, "typed_sales", partition_by=["date"])
+    typed = sinks.write_result_table(sales_ops.typed_sales(ctx.table("sales_history")), "typed_sales",
+                                     partition_by=["date"])
+    sinks.write_result_table(typed.filter(~F.col("unit_sales_valid")), "typed_sales_quarantine")
+    return typed.select("id", "date", "store_nbr", "item_nbr", "unit_sales", "onpromotion", "unit_sales_valid")
 
 
 def _scope_window(ctx: Context):
@@ -514,11 +520,15 @@ def drift_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unseen_category_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ctx = _ctx(spark, tables_dir, "sales_history", "sales_plan", "item_catalog", "store_master",
-               "oil_prices", "holiday_events", "store_transactions")
-    table, spec = ctx.features
+    """Unseen-category rate of the series' categorical attributes (family, store, store type)."""
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog", "store_master")
+    types = panel.unique_stores(ctx.table("store_master")).select("store_nbr", F.col("type").alias("store_type"))
+    table = ctx.grid.select("store_nbr", "family", "date").join(broadcast_if_small(types), "store_nbr", "left")
     reference, current = _drift_windows(ctx)
+    categorical = ["family", "store_nbr", "store_type"]
     tagged = drift._periods(table, reference, current)
-    long = tagged.select("period", *[F.col(c).cast("string").alias(c) for c in spec.categorical]).unpivot(
-        ["period"], spec.categorical, "feature", "value")
-    return drift.unseen_category_rate(long)
+    long = tagged.select("period", *[F.col(c).cast("string").alias(c) for c in categorical]).unpivot(
+        ["period"], categorical, "feature", "value")
+    rates = drift.unseen_category_rate(long)
+    return rates.select("feature", F.col("unseen_category_rate").alias("unseen_rate"),
+                        F.coalesce(F.col("unseen_category_rate") > drift.UNSEEN_ALERT, F.lit(False)).alias("alert"))

@@ -23,15 +23,19 @@ def valid_sales(sales_history: DataFrame) -> DataFrame:
 
 
 def typed_sales(sales_history: DataFrame) -> DataFrame:
-    """The typed fact table: one row per id, parsed quantity and a parse-error flag."""
+    """The typed fact table: one row per id with the parsed quantity and a validity flag.
+
+    ``unit_sales_valid`` is true when the text parsed, false when text is present but is
+    not a number (empty or blank included), and NULL when the text is NULL. Double
+    entries (same date, store and item under other ids) are all kept.
+    """
     return (
         sales_history.dropDuplicates(["id"])
         .select(
             "id", "date", "store_nbr", "item_nbr",
-            F.col("unit_sales").alias("unit_sales_text"),
             parse_quantity("unit_sales").alias("unit_sales"),
-            is_unparseable("unit_sales").alias("is_parse_error"),
-            "onpromotion", "loaded_at",
+            "onpromotion",
+            F.when(F.col("unit_sales").isNotNull(), ~is_unparseable("unit_sales")).alias("unit_sales_valid"),
         )
     )
 
@@ -66,3 +70,11 @@ SELECT date, store_nbr, item_nbr, sum(qty) AS unit_sales,
        max(loaded_at) AS last_loaded_at
 FROM valid GROUP BY date, store_nbr, item_nbr
 """
+
+TYPED_SALES_SQL = """
+SELECT id, date, store_nbr, item_nbr,
+  CASE WHEN regexp_full_match(trim(unit_sales), '-?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(unit_sales) AS DOUBLE) END AS unit_sales,
+  onpromotion,
+  CASE WHEN unit_sales IS NOT NULL THEN regexp_full_match(trim(unit_sales), '-?[0-9]+(\\.[0-9]+)?') END AS unit_sales_valid
+FROM (SELECT DISTINCT ON (id) * FROM sales_history)
+"""

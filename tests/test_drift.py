@@ -56,4 +56,39 @@ def test_unseen_category_rate(spark):
     long = spark.createDataFrame(rows, "feature string, period string, value string")
     got = {r["feature"]: r for r in unseen_category_rate(long).collect()}
     assert got["f"]["unseen_category_rate"] == pytest.approx(0.5) and got["f"]["n_current"] == 2
-    assert "g" not in got
+    # a feature with no current values still has a row, with an undefined rate
+    assert got["g"]["unseen_category_rate"] is None and got["g"]["n_current"] == 0
+
+
+def guarded_psi(ref, cur, bins=10):
+    """PSI with its definedness rules: enough values on both sides, a varying reference, 3+ edges."""
+    if len(ref) < 20 or len(cur) < 5 or np.std(ref) == 0:
+        return None
+    if len(np.unique(np.quantile(ref, np.linspace(0, 1, bins + 1)))) < 3:
+        return None
+    return numpy_psi(ref, cur, bins)
+
+
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+def test_psi_job_matches_numpy_on_the_sales_grid(spark, sf):
+    import os
+
+    from oracle import data_root, duck
+    from shelfcast import jobs
+    from shelfcast.operators.panel import GRID_CTE
+
+    tables = os.path.join(data_root(), sf)
+    con = duck(tables)
+
+    def grid_sales(lo, hi):
+        sql = f"WITH {GRID_CTE} SELECT sales FROM grid WHERE date BETWEEN DATE '{lo}' AND DATE '{hi}'"
+        return np.array([r[0] for r in con.execute(sql).fetchall()])
+
+    ref, cur = grid_sales("2017-05-02", "2017-07-30"), grid_sales("2017-07-31", "2017-08-15")
+    got = jobs.population_stability_index(spark, tables).first()
+    assert got["n_reference"] == len(ref) and got["n_current"] == len(cur)
+    expected = guarded_psi(ref, cur)
+    if expected is None:
+        assert got["psi"] is None
+    else:
+        assert got["psi"] == pytest.approx(expected, rel=1e-9)
