@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.sizing import broadcast_if_small
 from shelfcast.operators import (audit, baselines, diagnostics, drift, evaluation, features, panel, profiling,
-                                 replenishment, scope)
+                                 replenishment, scope, statistical)
 from shelfcast.sources import sales as sales_ops
 from shelfcast.sources import sinks
 from shelfcast.sources.tables import RAW_TABLES, load_tables
@@ -347,6 +347,26 @@ def forecast_tsb(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baselines.tsb(ctx.grid, ctx.training_end, HORIZON)
 
 
+def forecast_ets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return statistical.forecast_ets(ctx.grid, ctx.training_end, HORIZON)
+
+
+def forecast_sarima(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return statistical.forecast_sarima(ctx.grid, ctx.training_end, HORIZON)
+
+
+def _last_fold_end(ctx: Context) -> dt.date:
+    return max(_fold_cutoffs(ctx))
+
+
+def statistical_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-series error of the closed-form and statistical models on the last validation fold."""
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    return statistical.statistical_benchmark(ctx.grid, _last_fold_end(ctx), HORIZON)
+
+
 # ---------------------------------------------------------------- audit, typing and scope
 
 def raw_table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
