@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.sizing import broadcast_if_small
-from shelfcast.operators import (audit, baselines, diagnostics, drift, evaluation, features, panel, profiling,
-                                 replenishment, scope, statistical)
+from shelfcast.operators import (audit, baselines, diagnostics, drift, evaluation, features, models, panel,
+                                 profiling, replenishment, scope, statistical)
 from shelfcast.sources import sales as sales_ops
 from shelfcast.sources import sinks
+from shelfcast.plans import forecasting
+from shelfcast.session import checkpoint_dir, results_dir
 from shelfcast.sources.tables import RAW_TABLES, load_tables
 
 HORIZON = 16
@@ -75,6 +77,16 @@ class Context:
         return self._memo("features", lambda: features.feature_table(
             self.panel, panel.oil_lag_features(self.table("oil_prices"))))
 
+    @property
+    def feature_store(self):
+        """(feature table, FeatureSpec), materialised once in the shared checkpoint folder, because
+        fitting, forecasting and scoring each read it several times."""
+        def build():
+            checkpoint_dir(self.spark)
+            table, spec = self.features
+            return table.checkpoint(), spec
+        return self._memo("feature_store", build)
+
     @property
     def grid(self) -> DataFrame:
         return self._memo("grid", lambda: panel.sales_grid(self.valid, self.table("item_catalog"), self.history_end))
@@ -552,3 +564,129 @@ def unseen_category_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     rates = drift.unseen_category_rate(long)
     return rates.select("feature", F.col("unseen_category_rate").alias("unseen_rate"),
                         F.coalesce(F.col("unseen_category_rate") > drift.UNSEEN_ALERT, F.lit(False)).alias("alert"))
+
+
+# ---------------------------------------------------------------- global model, backtest and final forecast
+
+MODEL_TABLES = ("sales_history", "sales_plan", "item_catalog", "store_master", "oil_prices",
+                "holiday_events", "store_transactions")
+DEFAULT_MODEL = "gbt_medium"
+
+
+def _model_ctx(spark: SparkSession, tables_dir: str) -> Context:
+    return _ctx(spark, tables_dir, *MODEL_TABLES)
+
+
+def _fit(ctx: Context, name: str, train_end: dt.date) -> models.FittedModel:
+    def build():
+        table, spec = ctx.feature_store
+        return models.fit_gbt(table, spec.numeric, spec.categorical, train_end, name)
+    return ctx._memo(("fit", name, train_end), build)
+
+
+def _logged_champion(ctx: Context) -> str:
+    """Champion chosen from the logged validation runs (the cheap, already-scored source)."""
+    ctx.require("forecast_runs")
+    return evaluation.select_champion(_validation_summary(ctx)).first()["model"]
+
+
+def _gbt_champion(ctx: Context) -> str:
+    """The champion if it is a tree preset, else the best tree preset of the logged runs."""
+    champion = _logged_champion(ctx)
+    if champion in models.PRESETS:
+        return champion
+    summary = _validation_summary(ctx).filter(F.col("model").isin(*models.PRESETS))
+    best = evaluation.select_champion(summary).first()
+    return best["model"] if best is not None else DEFAULT_MODEL
+
+
+def gbt_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the global tree model up to the last training day; one row per model input with its importance."""
+    ctx = _model_ctx(spark, tables_dir)
+    model = _fit(ctx, DEFAULT_MODEL, ctx.training_end)
+    rows = [(model.name, model.train_end, name, weight) for name, weight in models.feature_importances(model)]
+    out = spark.createDataFrame(rows, "model string, train_end date, feature string, importance double")
+    from pyspark.sql import Window
+    return out.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
+
+
+def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save a fitted model with its feature lists, reload it, and score the holdout rows with both.
+
+    One row: the model, its inputs, how many rows were scored and the largest difference
+    between the two scorings (0 when the round trip is exact).
+    """
+    ctx = _model_ctx(spark, tables_dir)
+    table, _ = ctx.feature_store
+    model = _fit(ctx, "gbt_small", ctx.training_end)
+    path = f"{results_dir(spark)}/models/{model.name}"
+    models.save_model(spark, model, path)
+    loaded = models.load_model(spark, path)
+    rows = table.filter((F.col("date") > F.lit(ctx.training_end)) & (F.col("date") <= F.lit(ctx.history_end)))
+    keys = ["store_nbr", "family", "date"]
+    first = models.predict(model, rows).select(*keys, F.col("prediction").alias("_a"))
+    second = models.predict(loaded, rows).select(*keys, F.col("prediction").alias("_b"))
+    both = first.join(second, keys, "full")
+    stats = both.agg(F.count(F.lit(1)).alias("n_scored"),
+                     F.max(F.abs(F.col("_a") - F.col("_b"))).alias("max_abs_difference"),
+                     F.count_if(F.col("_a").isNull() | F.col("_b").isNull()).alias("_unmatched"))
+    return stats.select(
+        F.lit(loaded.name).alias("model"), F.lit(loaded.train_end).alias("train_end"),
+        F.array(*[F.lit(c) for c in loaded.features]).alias("features"),
+        F.lit(loaded.features == model.features).alias("same_features"),
+        "n_scored", "max_abs_difference",
+        ((F.coalesce(F.col("max_abs_difference"), F.lit(0.0)) == 0) & (F.col("_unmatched") == 0)).alias("identical"))
+
+
+def forecast_recursive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roll the tree model forward over the 16 holdout days from the last training day."""
+    ctx = _model_ctx(spark, tables_dir)
+    table, _ = ctx.feature_store
+    model = _fit(ctx, DEFAULT_MODEL, ctx.training_end)
+    return models.recursive_forecast(model, table, ctx.training_end, HORIZON).withColumn("model", F.lit(model.name))
+
+
+def _backtest(ctx: Context) -> DataFrame:
+    def build():
+        table, spec = ctx.feature_store
+        folds = baselines.temporal_folds(ctx.valid.select("date"), HORIZON, VALIDATION_FOLDS, HOLDOUT_DAYS)
+        cut = [(r["window"], r["train_end"]) for r in folds.filter(F.col("window") != "holdout").orderBy("train_end").collect()]
+        return forecasting.grid_backtest(ctx.grid, table, spec, cut, HORIZON).checkpoint()
+    return ctx._memo("backtest", build)
+
+
+def grid_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every baseline and tree preset on both validation folds: error, bias, promotion WAPE and status."""
+    ctx = _model_ctx(spark, tables_dir)
+    checkpoint_dir(spark)
+    return _backtest(ctx)
+
+
+def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refit the champion up to the holdout, score it beside seasonal naive, and land the scored
+    forecasts and a model card. Returns the per-model holdout metrics."""
+    ctx = _model_ctx(spark, tables_dir)
+    table, spec = ctx.feature_store
+    metrics, scored, card = forecasting.holdout_evaluation(ctx.grid, table, spec, _logged_champion(ctx),
+                                                           ctx.training_end, HOLDOUT_DAYS)
+    sinks.write_result_table(scored, "holdout_scored")
+    sinks.write_json_manifest(spark, card, "model_card")
+    return metrics
+
+
+def final_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refit the champion on all history, forecast every plan day, and land the forecast table."""
+    ctx = _model_ctx(spark, tables_dir)
+    table, spec = ctx.feature_store
+    plan_end = panel.max_date(ctx.table("sales_plan"))
+    forecast = forecasting.final_forecast(ctx.grid, table, spec, _logged_champion(ctx), ctx.history_end, plan_end)
+    return sinks.write_result_table(forecast, "final_forecast")
+
+
+def permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rise in holdout MAE when each input of the champion tree model is shuffled (3 repeats)."""
+    ctx = _model_ctx(spark, tables_dir)
+    table, _ = ctx.feature_store
+    model = _fit(ctx, _gbt_champion(ctx), ctx.training_end)
+    rows = table.filter((F.col("date") > F.lit(ctx.training_end)) & (F.col("date") <= F.lit(ctx.history_end)))
+    return models.permutation_importance(model, rows).withColumn("model", F.lit(model.name))
