@@ -690,3 +690,44 @@ def permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = _fit(ctx, _gbt_champion(ctx), ctx.training_end)
     rows = table.filter((F.col("date") > F.lit(ctx.training_end)) & (F.col("date") <= F.lit(ctx.history_end)))
     return models.permutation_importance(model, rows).withColumn("model", F.lit(model.name))
+
+
+def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole chain from raw tables to every result table, landed under the results folder.
+
+    Audit, curated panel, feature table, candidate backtest and champion selection, holdout
+    evaluation with a model card, final forecast, replenishment costing of the holdout
+    forecasts and the drift snapshot. Returns one row per landed output with its row count.
+    """
+    ctx = _model_ctx(spark, tables_dir)
+    checkpoint_dir(spark)
+    landed: list[tuple[str, str, int]] = []
+
+    def land(step: str, name: str, frame: DataFrame, **options) -> DataFrame:
+        written = sinks.write_result_table(frame, f"end_to_end/{name}", **options)
+        landed.append((step, name, written.count()))
+        return written
+
+    land("audit", "raw_table_audit", audit.raw_table_audit(spark, load_tables(spark, tables_dir, RAW_TABLES)))
+    land("panel", "curated_panel", ctx.panel)
+    table, spec = ctx.feature_store
+    landed.append(("features", "feature_table", table.count()))
+    backtest = land("backtest", "grid_backtest", _backtest(ctx))
+    summary = land("selection", "validation_summary", forecasting.validation_summary(backtest))
+    champion_row = land("selection", "champion", evaluation.select_champion(summary)).first()
+    champion = champion_row["model"] if champion_row is not None else "seasonal_naive_7"
+    metrics, scored, card = forecasting.holdout_evaluation(ctx.grid, table, spec, champion, ctx.training_end,
+                                                           HOLDOUT_DAYS)
+    scored = land("holdout", "holdout_scored", scored)
+    land("holdout", "holdout_metrics", metrics)
+    sinks.write_json_manifest(spark, card, "end_to_end/model_card")
+    landed.append(("holdout", "model_card", 1))
+    plan_end = panel.max_date(ctx.table("sales_plan"))
+    land("forecast", "final_forecast",
+         forecasting.final_forecast(ctx.grid, table, spec, champion, ctx.history_end, plan_end))
+    outcomes = land("replenishment", "replenishment_outcomes",
+                    replenishment.replenishment_outcomes(scored, replenishment.safety_stock(ctx.grid, ctx.training_end)))
+    land("replenishment", "policy_comparison", replenishment.policy_comparison(outcomes))
+    reference, current = _drift_windows(ctx)
+    land("drift", "drift_snapshot", drift.drift_snapshot(table, spec.numeric, spec.categorical, reference, current))
+    return spark.createDataFrame(landed, "step string, output string, n_rows bigint")
