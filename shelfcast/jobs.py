@@ -102,7 +102,7 @@ def _ctx(spark: SparkSession, tables_dir: str, *names: str) -> Context:
 
 def sales_key_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "sales_history")
-    return sales_ops.sales_key_rollup(ctx.valid)
+    return sales_ops.sales_key_rollup(ctx.table("sales_history"))
 
 
 def daily_family_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,21 +40,30 @@ def typed_sales(sales_history: DataFrame) -> DataFrame:
     )
 
 
-def sales_key_rollup(valid: DataFrame) -> DataFrame:
+def sales_key_rollup(sales_history: DataFrame) -> DataFrame:
     """Merge double entries so each (date, store_nbr, item_nbr) appears once.
 
-    Quantities are summed (NULL only when every entry is NULL), ``onpromotion`` is true if
-    any entry is true, false if any is false and none true, and NULL otherwise. Grouping
-    is a partial-then-final hash aggregate, so a hot store does not land in one task.
+    Copies of an id repeat its date, store and item, so one hash exchange on
+    (date, store_nbr, item_nbr) serves both the de-duplication and the grouping; that key
+    is spread evenly even when one store dominates, because a store's rows split over
+    its items and days. Quantities are summed (NULL only when every entry is NULL),
+    ``onpromotion`` is true if any entry is true, false if any is false and none true,
+    and NULL otherwise.
     """
-    return (
-        valid.groupBy("date", "store_nbr", "item_nbr")
-        .agg(
-            F.sum("qty").alias("unit_sales"),
-            F.count_distinct("id").alias("n_source_ids"),
-            F.bool_or("onpromotion").alias("onpromotion"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
+    keys = ["date", "store_nbr", "item_nbr"]
+    # copies are exact, so max() of a copy group is its value; fixed-width buffers keep
+    # both aggregates hash-based and in the stage after the single exchange
+    per_id = (
+        sales_history.repartition(*keys)
+        .groupBy(*keys, "id")
+        .agg(F.max(parse_quantity("unit_sales")).alias("qty"), F.max("onpromotion").alias("onpromotion"),
+             F.max("loaded_at").alias("loaded_at"))
+    )
+    return per_id.groupBy(*keys).agg(
+        F.sum("qty").alias("unit_sales"),
+        F.count(F.lit(1)).alias("n_source_ids"),
+        F.bool_or("onpromotion").alias("onpromotion"),
+        F.max("loaded_at").alias("last_loaded_at"),
     )
 
 
