@@ -91,6 +91,15 @@ class Context:
     def grid(self) -> DataFrame:
         return self._memo("grid", lambda: panel.sales_grid(self.valid, self.table("item_catalog"), self.history_end))
 
+    @property
+    def grid_store(self) -> DataFrame:
+        """The grid materialised once in the shared checkpoint folder, for jobs that read it
+        in several small steps (statistics first, then the rows)."""
+        def build():
+            checkpoint_dir(self.spark)
+            return self.grid.checkpoint()
+        return self._memo("grid_store", build)
+
 
 def _ctx(spark: SparkSession, tables_dir: str, *names: str) -> Context:
     ctx = Context(spark, tables_dir)
@@ -504,14 +513,14 @@ def correlated_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_screening(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
-    return diagnostics.feature_screening(features.lag_window_table(ctx.grid), diagnostics.lag_window_features(),
-                                         ctx.training_end)
+    return diagnostics.feature_screening(features.lag_window_table(ctx.grid_store),
+                                         diagnostics.lag_window_features(), ctx.training_end)
 
 
 def impute_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog", "store_master")
     types = panel.unique_stores(ctx.table("store_master")).select("store_nbr", "type")
-    table = features.sales_lags(ctx.grid).join(broadcast_if_small(types), "store_nbr", "left")
+    table = features.sales_lags(ctx.grid_store).join(broadcast_if_small(types), "store_nbr", "left")
     coded = diagnostics.impute_encode(table, ["sales_lag_7"], ["family", "type"], ctx.training_end)
     return coded.select("store_nbr", "family", "date", "sales_lag_7_filled", "sales_lag_7_missing",
                         "family_code", "type_code")
@@ -538,7 +547,7 @@ def _drift_windows(ctx: Context):
 def population_stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
     (r0, r1), (c0, c1) = _drift_windows(ctx)
-    grid = ctx.grid
+    grid = ctx.grid_store
     return drift.population_stability_index(grid.filter(F.col("date").between(r0, r1)),
                                             grid.filter(F.col("date").between(c0, c1)), "sales")
 
