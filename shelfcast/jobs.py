@@ -56,6 +56,11 @@ class Context:
     def valid(self) -> DataFrame:
         return self._memo("valid", lambda: sales_ops.valid_sales(self.table("sales_history")))
 
+    @property
+    def facts(self) -> DataFrame:
+        """Sales rows with parsed quantities, for the roll-ups that remove copies themselves."""
+        return self._memo("facts", lambda: sales_ops.sales_facts(self.table("sales_history")))
+
     @property
     def history_end(self) -> dt.date:
         return self._memo("history_end", lambda: panel.max_date(self.table("sales_history")))
@@ -68,7 +73,7 @@ class Context:
     @property
     def panel(self) -> DataFrame:
         return self._memo("panel", lambda: panel.curated_panel(
-            self.valid, self.table("sales_plan"), self.table("item_catalog"), self.table("store_master"),
+            self.facts, self.table("sales_plan"), self.table("item_catalog"), self.table("store_master"),
             self.table("oil_prices"), self.table("holiday_events"), self.table("store_transactions")))
 
     @property
@@ -89,7 +94,7 @@ class Context:
 
     @property
     def grid(self) -> DataFrame:
-        return self._memo("grid", lambda: panel.sales_grid(self.valid, self.table("item_catalog"), self.history_end))
+        return self._memo("grid", lambda: panel.sales_grid(self.facts, self.table("item_catalog"), self.history_end))
 
     @property
     def grid_store(self) -> DataFrame:
@@ -116,7 +121,7 @@ def sales_key_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_family_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
-    return panel.daily_family_sales(ctx.valid, ctx.table("item_catalog")).drop("any_promotion")
+    return panel.daily_family_sales(ctx.facts, ctx.table("item_catalog")).drop("any_promotion")
 
 
 def future_promotion_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,14 +136,14 @@ def family_catalog_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def date_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "sales_history", "sales_plan", "item_catalog")
-    spine = panel.date_spine(ctx.valid, ctx.table("sales_plan"), ctx.table("item_catalog"))
+    spine = panel.date_spine(ctx.facts, ctx.table("sales_plan"), ctx.table("item_catalog"))
     return spine.select("store_nbr", "family", "date", "is_test", "sales", "returns_units",
                         "was_missing_historical_row", "n_items_on_promotion")
 
 
 def panel_qa(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "sales_history", "sales_plan", "item_catalog")
-    return panel.panel_qa(panel.date_spine(ctx.valid, ctx.table("sales_plan"), ctx.table("item_catalog")))
+    return panel.panel_qa(panel.date_spine(ctx.facts, ctx.table("sales_plan"), ctx.table("item_catalog")))
 
 
 def distinct_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -164,7 +169,7 @@ def oil_lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def curated_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "sales_history", "sales_plan", "item_catalog", "store_master",
                "oil_prices", "holiday_events", "store_transactions")
-    return panel.curated_panel(ctx.valid, ctx.table("sales_plan"), ctx.table("item_catalog"),
+    return panel.curated_panel(ctx.facts, ctx.table("sales_plan"), ctx.table("item_catalog"),
                                ctx.table("store_master"), ctx.table("oil_prices"),
                                ctx.table("holiday_events"), ctx.table("store_transactions"))
 
@@ -273,7 +278,7 @@ def _scored(ctx: Context) -> DataFrame:
 
 
 def _fold_cutoffs(ctx: Context) -> list[dt.date]:
-    folds = baselines.temporal_folds(ctx.valid.select("date"), HORIZON, VALIDATION_FOLDS, HOLDOUT_DAYS)
+    folds = baselines.temporal_folds(ctx.table("sales_history").select("date"), HORIZON, VALIDATION_FOLDS, HOLDOUT_DAYS)
     return [r["train_end"] for r in folds.filter(F.col("window") != "holdout").collect()]
 
 
@@ -658,7 +663,7 @@ def forecast_recursive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _backtest(ctx: Context) -> DataFrame:
     def build():
         table, spec = ctx.feature_store
-        folds = baselines.temporal_folds(ctx.valid.select("date"), HORIZON, VALIDATION_FOLDS, HOLDOUT_DAYS)
+        folds = baselines.temporal_folds(ctx.table("sales_history").select("date"), HORIZON, VALIDATION_FOLDS, HOLDOUT_DAYS)
         cut = [(r["window"], r["train_end"]) for r in folds.filter(F.col("window") != "holdout").orderBy("train_end").collect()]
         return forecasting.grid_backtest(ctx.grid, table, spec, cut, HORIZON).checkpoint()
     return ctx._memo("backtest", build)

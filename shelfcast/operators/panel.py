@@ -35,22 +35,39 @@ def with_family(valid: DataFrame, items: DataFrame) -> DataFrame:
     return valid.join(catalog, "item_nbr", "inner")
 
 
-def daily_family_sales(valid: DataFrame, items: DataFrame) -> DataFrame:
+def daily_family_sales(facts: DataFrame, items: DataFrame) -> DataFrame:
     """Roll item sales up to (date, store_nbr, family).
 
+    ``facts`` are sales rows with ``id`` and the parsed quantity ``qty``; re-delivered
+    copies may still be present. Copies of an id repeat its date, store and item, so one
+    hash exchange on (date, store_nbr, item_nbr) serves both removing the copies and
+    reducing to one row per item and day; that key spreads a dominant store over its
+    items and days. The item-days are joined to the catalog (size-checked broadcast)
+    and summed per family with a partial aggregate before the second exchange. Because
+    item-days are unique, plain counts give the distinct item counts.
+
     Positive quantities add to ``sales``, negative ones to ``returns_units``; an
-    unparseable quantity adds 0 to both. Distinct items and distinct promoted items are
-    counted per day. ``any_promotion`` is true when some row is promoted.
+    unparseable quantity adds 0 to both. ``any_promotion`` is true when some item is
+    promoted.
     """
-    rows = with_family(valid, items)
+    keys = ["date", "store_nbr", "item_nbr"]
+    qty = F.col("qty")
+    per_id = facts.repartition(*keys).groupBy(*keys, "id").agg(
+        F.max("qty").alias("qty"), F.max("onpromotion").alias("onpromotion"))
+    per_item = per_id.groupBy(*keys).agg(
+        F.sum(F.greatest(qty, F.lit(0.0))).alias("sales"),
+        F.sum(F.abs(F.least(qty, F.lit(0.0)))).alias("returns_units"),
+        F.bool_or(F.coalesce(F.col("onpromotion"), F.lit(False))).alias("promoted"))
+    promoted = F.col("promoted")
     return (
-        rows.groupBy("date", "store_nbr", "family")
+        with_family(per_item, items)
+        .groupBy("date", "store_nbr", "family")
         .agg(
-            F.sum(F.greatest(F.col("qty"), F.lit(0.0))).alias("sales"),
-            F.sum(F.abs(F.least(F.col("qty"), F.lit(0.0)))).alias("returns_units"),
-            F.count_distinct("item_nbr").alias("n_items_observed"),
-            F.count_distinct(F.when(F.col("onpromotion"), F.col("item_nbr"))).alias("n_items_on_promotion"),
-            F.bool_or(F.coalesce(F.col("onpromotion"), F.lit(False))).alias("any_promotion"),
+            F.sum("sales").alias("sales"),
+            F.sum("returns_units").alias("returns_units"),
+            F.count(F.lit(1)).alias("n_items_observed"),
+            F.count_if(promoted).alias("n_items_on_promotion"),
+            F.bool_or(promoted).alias("any_promotion"),
         )
     )
 

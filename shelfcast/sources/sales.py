@@ -22,6 +22,15 @@ def valid_sales(sales_history: DataFrame) -> DataFrame:
     )
 
 
+def sales_facts(sales_history: DataFrame) -> DataFrame:
+    """Sales rows with the parsed quantity ``qty``, copies not yet removed.
+
+    For roll-ups that group by date, store and item anyway: they remove the copies in
+    the same exchange (see ``panel.daily_family_sales``).
+    """
+    return sales_history.withColumn("qty", parse_quantity("unit_sales"))
+
+
 def typed_sales(sales_history: DataFrame) -> DataFrame:
     """The typed fact table: one row per id with the parsed quantity and a validity flag.
 
