@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.sizing import broadcast_if_small
@@ -620,7 +620,6 @@ def gbt_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = _fit(ctx, DEFAULT_MODEL, ctx.training_end)
     rows = [(model.name, model.train_end, name, weight) for name, weight in models.feature_importances(model)]
     out = spark.createDataFrame(rows, "model string, train_end date, feature string, importance double")
-    from pyspark.sql import Window
     return out.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("importance"), "feature")))
 
 
