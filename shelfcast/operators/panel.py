@@ -151,8 +151,9 @@ def date_spine(valid: DataFrame, plan: DataFrame, items: DataFrame,
     Promoted items come from the sales facts on history days and from the plan on future
     days. Series that appear only in the plan get no rows.
     """
-    test_start = test_start or min_date(plan)
-    end_date = end_date or max_date(plan)
+    if test_start is None or end_date is None:
+        bounds = plan.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()  # one scalar pass
+        test_start, end_date = test_start or bounds["lo"], end_date or bounds["hi"]
     start = F.lit(test_start)
     history = (
         daily_family_sales(valid, items)
