@@ -25,10 +25,6 @@ def max_date(frame: DataFrame, column: str = "date") -> dt.date | None:
     return frame.agg(F.max(column)).first()[0]
 
 
-def min_date(frame: DataFrame, column: str = "date") -> dt.date | None:
-    return frame.agg(F.min(column)).first()[0]
-
-
 def with_family(valid: DataFrame, items: DataFrame) -> DataFrame:
     """Inner join of facts to the catalog's family; facts of unknown items are dropped."""
     catalog = broadcast_if_small(items.select("item_nbr", "family"))
