@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 FIT_DOCUMENTS = 20_000
 # Words count by their beginning, so that inflected and compound forms share a token.
 STEM = 5
-# A token is toxic when its log-odds are so many standard errors above zero.
-SIGNIFICANT = 3.5
+# A token is toxic when it is so much likelier in toxic documents (as a logarithm), and when the
+# root of its log-likelihood ratio, which is normal by chance, is so large.
+LEAST_ODDS, SIGNIFICANT = 2.5, 4.5
 # Pseudo-counts of the Dirichlet prior, dealt over the tokens as in all texts together.
 PRIOR = 1_000.0
 MOST_TOKENS = 20_000
@@ -40,18 +41,20 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_documents: int = F
     """Learn which tokens mark toxic documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows with null are ignored). A token's count
-    is the number of distinct neighbourhoods (the word before and after) it occurs in, so copies
-    of one document count once. Its log-odds between the two classes have an informative
+    is the number of documents it occurs in; a neighbourhood (the word before and after) counts
+    for the first document only, so copies of one document hardly add to it. Its log-odds between the two classes have an informative
     Dirichlet prior, which holds rare tokens near zero.
     """
     chosen = (labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").alias("id"), "toxic")
               .orderBy(F.xxhash64("id"), "toxic").limit(fit_documents))  # a bounded side
     words = F.split(F.lower("text"), r"[^\p{L}]+")
     stems = (documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).where("text is not null")
-             .select("toxic", F.transform(words, lambda word: F.left(word, F.lit(STEM))).alias("stems")))
-    each = (stems.select("toxic", "stems", F.posexplode_outer("stems").alias("at", "stem"))
-            .select("toxic", "stem", F.xxhash64(F.get("stems", F.col("at") - 1), F.lit(0), F.get("stems", F.col("at") + 1)).alias("near"))
-            .where("stem <> ''").distinct())
+             .select("id", "toxic", F.transform(words, lambda word: F.left(word, F.lit(STEM))).alias("stems")))
+    each = (stems.select("id", "toxic", "stems", F.posexplode_outer("stems").alias("at", "stem")).where("stem <> ''")
+            .select("id", "toxic", "stem",
+                    F.xxhash64(F.get("stems", F.col("at") - 1), F.lit(0), F.get("stems", F.col("at") + 1)).alias("near"))
+            .groupBy("stem", "toxic", "near").agg(F.min("id").alias("id"))
+            .select("stem", "toxic", "id").distinct())
     counts = each.groupBy("stem").agg(F.sum(F.when(F.col("toxic") == 1, 1).otherwise(0)).alias("bad"),
                                       F.count("*").alias("all"))
     total = counts.agg(F.sum("bad").alias("bad"), F.sum("all").alias("all")).first()
@@ -62,9 +65,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_documents: int = F
     prior = F.col("all") * (PRIOR / every)
     in_bad, in_good = F.col("bad") + prior, F.col("all") - F.col("bad") + prior
     odds = F.log(in_bad / (bad + PRIOR - in_bad)) - F.log(in_good / (good + PRIOR - in_good))
-    found = (counts.where("bad > 1").select("stem", "bad", "all", odds.alias("odds"),
-                                            (odds / F.sqrt(1 / in_bad + 1 / in_good)).alias("z"))
-             .where(F.col("z") >= SIGNIFICANT).orderBy(F.desc("z"), "stem").limit(MOST_TOKENS).collect())
+    ratio = 2 * (F.col("bad") * F.log(F.col("bad") / (F.col("all") * (bad / every)))
+                 + F.when(F.col("all") > F.col("bad"), (F.col("all") - F.col("bad")) * F.log(
+                     (F.col("all") - F.col("bad")) / (F.col("all") * (good / every)))).otherwise(0.0))
+    found = (counts.where("bad > 1").select("stem", "bad", "all", odds.alias("odds"), F.sqrt(F.abs(ratio)).alias("z"))
+             .where((F.col("odds") >= LEAST_ODDS) & (F.col("z") >= SIGNIFICANT))
+             .orderBy(F.desc("z"), "stem").limit(MOST_TOKENS).collect())
     share_bad = sum(r.bad for r in found) / bad
     share_good = sum(r["all"] - r.bad for r in found) / good
     other = math.log((1 - min(share_bad, 0.99)) / (1 - min(share_good, 0.98)))
