@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.batches import small_batches
 from shelfcast.llm.encoding import token_bytes, word_encoder
 from shelfcast.llm.shingles import mix
 
@@ -124,7 +125,7 @@ def encode_documents(documents: DataFrame, model: str) -> DataFrame:
 
     One row per row, in any number of copies; a null text counts as empty and has no ids.
     """
-    return _texts(documents).mapInArrow(_encode(model), "doc_id long, ids array<int>")
+    return _texts(documents).transform(small_batches).mapInArrow(_encode(model), "doc_id long, ids array<int>")
 
 
 def encoding_round_trip(documents: DataFrame, model: str) -> DataFrame:
@@ -132,5 +133,5 @@ def encoding_round_trip(documents: DataFrame, model: str) -> DataFrame:
 
     The ids are hashed as decimal numbers joined by commas. Rows as in :func:`encode_documents`.
     """
-    return _texts(documents).mapInArrow(
+    return _texts(documents).transform(small_batches).mapInArrow(
         _round_trip(model), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.batches import small_batches
+
 # The network is fitted on at most so many pages, those with the smallest hash of page_id,
 # and on the first blocks of each.
 FIT_PAGES, FIT_BLOCKS = 300, 48
@@ -239,4 +241,4 @@ def extract_main_text(pages: DataFrame, network: BlockLabeller | None = None) ->
     network = network or fit_block_labeller(pages)
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.col("html").cast("string").alias("html"))
-    return rows.mapInArrow(_extract(network), "page_id long, url string, text string, n_chars long")
+    return rows.transform(small_batches).mapInArrow(_extract(network), "page_id long, url string, text string, n_chars long")

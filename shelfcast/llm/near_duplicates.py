@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.batches import small_batches
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.landing import landed
 from shelfcast.llm.shingles import mix, shingle_set
@@ -160,7 +161,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     compared in a task of its own, so no link is lost and no task grows with the group.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = landed(texts.mapInArrow(_sign(shingle_words, bands, band_rows),
+    signed = landed(texts.transform(small_batches).mapInArrow(_sign(shingle_words, bands, band_rows),
                                      "doc_id long, n_shingles long, set_id binary, bands array<long>"), "signatures")
     sets = landed(signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_id")
                   .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"),
@@ -178,7 +179,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     block = F.pmod(F.xxhash64("node"), "blocks")
     cells = (texts.join(to_compare, texts.doc_id == to_compare.node)
              .select("node", "component", "blocks", "set_id", "bands", "text")
-             .mapInArrow(_shingled(shingle_words),
+             .transform(small_batches).mapInArrow(_shingled(shingle_words),
                          "node long, component long, blocks long, bands array<long>, shingles binary")
              .withColumn("own", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
@@ -186,7 +187,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
              .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
              .select("component", "i", "j", "node", "shingles", "bands"))
     links = (cells.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j")
-             .mapInArrow(_verify(percent), "a long, b long"))
+             .transform(small_batches).mapInArrow(_verify(percent), "a long, b long"))
     groups = connected_components(links)
 
     named = sets.join(groups, "node", "left").select("set_id", F.coalesce("component", "node").alias("component_id"))

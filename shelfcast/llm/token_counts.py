@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.batches import small_batches
 from shelfcast.llm.encoding import token_bytes, word_encoder
 
 
@@ -47,5 +48,5 @@ def section_token_counts(documents: DataFrame, model: str, crossing: str = "firs
     if crossing not in ("first", "last"):
         raise ValueError(f"crossing must be 'first' or 'last', not {crossing!r}")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_count(model, crossing),
+    return texts.transform(small_batches).mapInArrow(_count(model, crossing),
                             "doc_id long, section long, start_byte long, stop_byte long, n_tokens long")

@@ -11,6 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm.batches import small_batches
 from shelfcast.llm.encoding import word_encoder
 
 # Stripes are the unit of parallel reads; inside them every 1,000 rows have an index entry and a Bloom filter.
@@ -45,7 +46,7 @@ def write_token_table(documents: DataFrame, path: str, model: str, end_id: int)
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     (texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_encode(model, end_id), SCHEMA)
+     .transform(small_batches).mapInArrow(_encode(model, end_id), SCHEMA)
      .write.option("orc.stripe.size", STRIPE_BYTES).option("orc.row.index.stride", INDEX_ROWS)
      .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", 0.01).orc(path))
 
@@ -73,4 +74,4 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def token_checksums(table: DataFrame) -> DataFrame:
     """The CRC-32 of each document's ids as little-endian unsigned 32-bit numbers."""
-    return table.mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return table.transform(small_batches).mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -11,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.llm.batches import small_batches
+
 # The lexicon is fitted on at most so many labelled documents, those with the smallest hash of doc_id.
 FIT_DOCUMENTS = 20_000
 # Words count by their beginning, so that inflected and compound forms share a token.
@@ -161,7 +163,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
                              F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_score(model), "doc_id long, text_key long, score double, n_passages long")
+    return texts.transform(small_batches).mapInArrow(_score(model), "doc_id long, text_key long, score double, n_passages long")
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, reject: float = REJECT) -> DataFrame:
