@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 # Pieces of text whose ids one Python worker remembers (about 200 bytes each).
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 400_000
 # Characters encoded at a time, and pieces joined for one call of the model.
 TEXT_BLOCK, PIECE_BLOCK = 2_000_000, 64
 

@@ -50,7 +50,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_documents: int = F
     chosen = (labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").alias("id"), "toxic")
               .orderBy(F.xxhash64("id"), "toxic").limit(fit_documents))  # a bounded side
     words = F.split(F.lower("text"), r"[^\p{L}]+")
-    stems = (documents.join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).where("text is not null")
+    stems = (documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).where("text is not null")
              .select("id", "toxic", F.transform(words, lambda word: F.left(word, F.lit(STEM))).alias("stems")))
     each = (stems.select("id", "toxic", "stems", F.posexplode_outer("stems").alias("at", "stem")).where("stem <> ''")
             .select("id", "toxic", "stem",
