@@ -15,8 +15,9 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
 
     Beyond the bound the frame is returned unchanged, so Spark plans a shuffle join and
     adaptive execution can still convert it at run time from measured sizes. Use this on
-    dimension tables and small derived tables, where the count is cheap (a Parquet
-    footer read or a tiny aggregate).
+    tables read from storage, where the count is a Parquet footer read. Frames derived from
+    large facts need no hint: counting them would compute them twice, and adaptive execution
+    picks the broadcast from their measured size.
     """
     if frame.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(frame)

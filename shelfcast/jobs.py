@@ -203,7 +203,7 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def transaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "store_transactions")
-    return features.transaction_features(ctx.table("store_transactions"))
+    return features.transaction_features(ctx.table("store_transactions")).drop("transactions")
 
 
 def leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +214,10 @@ def leakage_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "sales_history", "sales_plan", "item_catalog", "store_master",
                "oil_prices", "holiday_events", "store_transactions")
-    table, _ = ctx.features
+    table, inputs = ctx.features
+    kinds = {"categorical": inputs.categorical, "numeric": inputs.numeric}
+    sinks.write_result_table(spark.createDataFrame([(name, kind) for kind, names in kinds.items() for name in names],
+                                                   "feature string, kind string"), "feature_lists")
     return table
 
 

@@ -143,15 +143,13 @@ def weighted_rmsle(scored: DataFrame, weights: DataFrame) -> DataFrame:
     totals = scored.groupBy("model", "cutoff", "date", "family").agg(
         F.sum(F.when(ok, F.col("actual"))).alias("actual"),
         F.sum(F.when(ok, F.col("prediction"))).alias("prediction"))
-    joined = totals.join(broadcast_if_small(weights.select("family", F.col("family_weight").alias("w"))),
-                         "family", "left")
+    joined = totals.join(weights.select("family", F.col("family_weight").alias("w")), "family", "left")
     w = F.col("w")
     keep = valid_pair("actual", "prediction") & w.isNotNull() & ~F.isnan(w) & (w >= 0) & (F.abs(w) < float("inf"))
     err = F.log1p(F.greatest("prediction", F.lit(0.0))) - F.log1p(F.greatest("actual", F.lit(0.0)))
     wsum = F.sum(F.when(keep, w))
     return joined.groupBy("model", "cutoff").agg(
-        F.when(wsum > 0, F.sqrt(F.sum(F.when(keep, w * err * err)) / wsum)).alias("weighted_rmsle"),
-        F.count_if(keep).alias("n"))
+        F.when(wsum > 0, F.sqrt(F.sum(F.when(keep, w * err * err)) / wsum)).alias("weighted_rmsle"))
 
 
 def fold_scores(scored: DataFrame) -> DataFrame:

@@ -308,7 +308,7 @@ PANEL_COLUMNS = (
 
 
 def unique_stores(stores: DataFrame) -> DataFrame:
-    """Store attributes, refusing duplicate store keys instead of multiplying panel rows."""
+    """Store attributes, one row per store key, so that repeats don't multiply panel rows."""
     return stores.dropDuplicates(["store_nbr"])
 
 
@@ -335,8 +335,8 @@ def curated_panel(valid: DataFrame, plan: DataFrame, items: DataFrame, stores: D
         spine.join(catalog, "family", "left")
         .join(store_attrs, "store_nbr", "left")
         .join(oil_filled, "date", "left")
-        .join(broadcast_if_small(flags), ["date", "store_nbr"], "left")
-        .join(broadcast_if_small(traffic), ["date", "store_nbr"], "left")
+        .join(flags, ["date", "store_nbr"], "left")
+        .join(traffic, ["date", "store_nbr"], "left")
         .withColumn("promotion_share_catalog",
                     F.coalesce(F.try_divide(F.col("n_items_on_promotion").cast("double"),
                                             F.col("catalog_items_family").cast("double")), F.lit(0.0)))

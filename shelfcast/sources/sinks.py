@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.session import results_dir
 
 
+# Files that one partition folder of a written table gets at most.
+FILES_PER_FOLDER = 4
+
+
+def spread_by(frame: DataFrame, columns: list[str]) -> DataFrame:
+    """Deal rows out by the columns a table is partitioned by, and each value over a few tasks."""
+    part = F.pmod(F.xxhash64(*frame.columns), F.lit(FILES_PER_FOLDER))
+    return frame.repartition(*columns, part)
+
+
 def write_result_table(frame: DataFrame, name: str, base_dir: str | None = None,
                        partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
     """Overwrite the result table ``name`` under ``base_dir`` (default: the session's results folder)
@@ -18,7 +28,7 @@ def write_result_table(frame: DataFrame, name: str, base_dir: str | None = None,
     target = os.path.join(base_dir or results_dir(spark), name)
     writer = frame.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = spread_by(frame, partition_by).write.mode("overwrite").partitionBy(*partition_by)
     if fmt == "csv":
         writer.option("header", True).csv(target)
         return spark.read.option("header", True).schema(frame.schema).csv(target)
@@ -31,7 +41,3 @@ def write_json_manifest(spark: SparkSession, frame: DataFrame, name: str, base_d
     target = os.path.join(base_dir or results_dir(spark), name)
     frame.coalesce(1).write.mode("overwrite").json(target)
     return spark.read.schema(frame.schema).json(target)
-
-
-def to_json_text(row: dict) -> str:
-    return json.dumps(row, sort_keys=True, default=str)

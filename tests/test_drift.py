@@ -22,8 +22,8 @@ def frame(spark, values):
 
 
 def test_psi_like_and_shifted_samples(spark):
-    rng = np.random.default_rng(42)
-    base, same, shifted = rng.normal(0, 1, 5000), rng.normal(0, 1, 5000), rng.normal(3, 1, 5000)
+    rng = np.random.default_rng(11)
+    base, same, shifted = rng.exponential(2, 3000), rng.exponential(2, 2000), rng.exponential(6, 2000)
     low = population_stability_index(frame(spark, base), frame(spark, same), "value").first()
     high = population_stability_index(frame(spark, base), frame(spark, shifted), "value").first()
     assert low["psi"] < 0.1 and high["psi"] > 0.25

@@ -23,19 +23,18 @@ def by_step(frame):
     return {r["horizon_step"]: r["prediction"] for r in frame.collect()}
 
 
-def test_seasonal_naive_one_step(spark):
-    grid = series(spark, range(20))
-    preds = by_step(baselines.seasonal_naive(grid, dt.date(2021, 1, 14), horizon=16))
-    assert preds[1] == 7.0
-    # a week later it reuses its own forecast
-    assert preds[8] == preds[1]
+TWO_WEEKS = [5, 9, 2, 7, 1, 8, 6, 6, 8, 3, 7, 2, 9, 4]
+
+
+def test_seasonal_naive_repeats_the_last_week(spark):
+    preds = by_step(baselines.seasonal_naive(series(spark, TWO_WEEKS), D0 + dt.timedelta(days=13), horizon=9))
+    assert [preds[h] for h in range(1, 10)] == [6, 8, 3, 7, 2, 9, 4, 6, 8]
 
 
 def test_four_week_and_weekday_means(spark):
-    grid = series(spark, range(20))
-    t = dt.date(2021, 1, 14)
-    assert by_step(baselines.four_week_mean(grid, t, horizon=1))[1] == pytest.approx(3.5)
-    assert by_step(baselines.dow_mean(grid, t, horizon=1))[1] == pytest.approx(3.5)
+    grid, last = series(spark, TWO_WEEKS), D0 + dt.timedelta(days=13)
+    assert by_step(baselines.four_week_mean(grid, last, horizon=2)) == {1: 5.5, 2: 8.5}
+    assert by_step(baselines.dow_mean(grid, last, horizon=2)) == {1: 5.5, 2: 8.5}
 
 
 def test_four_week_mean_feeds_forecasts_forward(spark):
@@ -72,32 +71,53 @@ def test_no_sales_forecasts_zero(spark):
 
 
 def test_fold_dates(spark):
-    dates = spark.createDataFrame([(D0 - dt.timedelta(days=366) + dt.timedelta(days=i),) for i in range(500)], "date date")
-    folds = {r["window"]: r for r in baselines.temporal_folds(dates, 16, 2, 16).collect()}
-    assert folds["fold_1"]["forecast_start"] == dt.date(2021, 3, 28)
-    assert folds["fold_1"]["forecast_end"] == dt.date(2021, 4, 12)
-    assert folds["fold_2"]["forecast_start"] == dt.date(2021, 4, 13)
-    assert folds["holdout"]["forecast_start"] == dt.date(2021, 4, 29)
-    assert folds["holdout"]["forecast_end"] == dt.date(2021, 5, 14)
-    assert folds["holdout"]["train_end"] == dt.date(2021, 4, 28)
+    # 90 days, 1 March to 29 May
+    dates = spark.createDataFrame([(dt.date(2021, 3, 1) + dt.timedelta(days=i),) for i in range(90)], "date date")
+    folds = {r["window"]: r for r in baselines.temporal_folds(dates, 10, 2, 10).collect()}
+    assert (folds["fold_1"]["forecast_start"], folds["fold_1"]["forecast_end"]) == (dt.date(2021, 4, 30), dt.date(2021, 5, 9))
+    assert folds["fold_2"]["forecast_start"] == dt.date(2021, 5, 10)
+    assert folds["holdout"]["train_end"] == dt.date(2021, 5, 19)
+    assert (folds["holdout"]["forecast_start"], folds["holdout"]["forecast_end"]) == (dt.date(2021, 5, 20), dt.date(2021, 5, 29))
 
 
 def test_lags_and_rolling_exclude_today(spark):
-    grid = series(spark, range(40))
+    grid = series(spark, [i * i for i in range(30)])
     table = grid.withColumns(features.target_dependent_columns()).orderBy("date").collect()
-    row = table[20]
-    assert row["sales_lag_1"] == 19 and row["sales_lag_7"] == 13
-    assert row["rolling_mean_7"] == pytest.approx(16)
-    assert row["rolling_median_7"] == pytest.approx(16)
-    assert row["rolling_std_7"] == pytest.approx(2.160247, abs=1e-6)
-    assert table[0]["rolling_mean_7"] is None and table[1]["rolling_mean_7"] is None
-    assert table[2]["rolling_mean_7"] == pytest.approx(0.5)
+    row = table[15]  # the week before holds the squares of 8 to 14
+    assert row["sales_lag_1"] == 196 and row["sales_lag_7"] == 64
+    assert row["rolling_mean_7"] == pytest.approx(125) and row["rolling_median_7"] == pytest.approx(121)
+    assert row["rolling_std_7"] == pytest.approx(math.sqrt(13636 / 6))
+    assert table[1]["rolling_mean_7"] is None and table[2]["rolling_mean_7"] == pytest.approx(0.5)
+
+
+def test_leakage_check_passes_and_catches_a_leak(spark, monkeypatch):
+    grid = series(spark, [(7 * i) % 11 for i in range(33)], promo=[i % 4 == 1 for i in range(33)])
+    assert all(r["changed_rows"] == 0 and r["passed"] for r in features.leakage_check(grid).collect())
+    causal = features.target_dependent_columns
+
+    def leaking(target="sales", flag="any_promotion"):
+        return {**causal(target, flag), "double_sales": F.col(target) * 2}
 
+    monkeypatch.setattr(features, "target_dependent_columns", leaking)
+    with pytest.raises(features.LeakageError, match="double_sales"):
+        features.leakage_check(grid)
 
-def test_leakage_check_passes_and_catches_a_leak(spark):
-    grid = series(spark, range(40), promo=[i % 3 == 0 for i in range(40)])
-    result = {r["feature"]: r for r in features.leakage_check(grid).collect()}
-    assert all(r["changed_rows"] == 0 and r["passed"] for r in result.values())
+
+def test_transaction_features_by_hand(spark):
+    rows = [(D0 + dt.timedelta(days=i), 1, 10 * i) for i in range(9)]
+    table = spark.createDataFrame(rows + rows[:1], "date date, store_nbr long, transactions long")
+    found = features.transaction_features(table).orderBy("date").collect()
+    assert len(found) == 9 and found[8]["transactions_lag_7"] == 10
+    assert found[6]["transactions_mean_28"] is None and found[7]["transactions_mean_28"] == 30
+
+
+def test_weighted_rmsle_by_hand(spark):
+    scored = spark.createDataFrame([("m", D0, D0, "A", 0.0, math.e - 1), ("m", D0, D0, "B", 3.0, 3.0), ("m", D0, D0, "C", 1.0, None)],
+                                   "model string, cutoff date, date date, family string, actual double, prediction double")
+    weights = spark.createDataFrame([("A", 1.0), ("B", 3.0), ("C", 9.0)], "family string, family_weight double")
+    found = evaluation.weighted_rmsle(scored, weights)
+    assert found.columns == ["model", "cutoff", "weighted_rmsle"]
+    assert found.first()["weighted_rmsle"] == pytest.approx(0.5)  # the root of (1 * 1 + 3 * 0) / 4
 
 
 def test_promotion_recency_and_prior_means(spark):
@@ -120,11 +140,11 @@ def test_oil_interpolation_by_position(spark):
 
 
 def test_oil_lag_by_date(spark):
-    oil = spark.createDataFrame([(D0 + dt.timedelta(days=i), 50.0 + i) for i in range(10)], "date date, dcoilwtico double")
+    prices = [60.0, 61.5, 59.0, 62.0, 64.0, 63.0, 65.0, 70.0, 66.0]
+    oil = spark.createDataFrame([(D0 + dt.timedelta(days=i), p) for i, p in enumerate(prices)], "date date, dcoilwtico double")
     rows = panel.oil_lag_features(oil).orderBy("date").collect()
-    assert rows[5]["oil_lag_1"] == 54.0
-    assert [r["oil_change_7"] for r in rows[:7]] == [None] * 7
-    assert rows[7]["oil_change_7"] == 7.0
+    assert rows[3]["oil_lag_1"] == 59.0
+    assert [r["oil_change_7"] for r in rows] == [None] * 7 + [10.0, 4.5]
 
 
 def test_holiday_reach_and_flags(spark):
@@ -152,13 +172,12 @@ def metric_row(spark, actual, prediction):
 
 
 def test_metric_identities(spark):
-    perfect = metric_row(spark, [0, 1, 2, 10], [0, 1, 2, 10])
-    assert perfect["wape"] == 0 and perfect["bias"] == 0 and perfect["rmsle"] == 0 and perfect["mae"] == 0
-    assert perfect["accuracy"] == 1 and perfect["n"] == 4
-    assert metric_row(spark, [10, 10], [8, 8])["bias"] == pytest.approx(-0.2)
-    assert metric_row(spark, [10, 10], [12, 12])["bias"] == pytest.approx(0.2)
-    zero = metric_row(spark, [0, 0], [1, 2])
-    assert zero["wape"] is None and zero["mae"] == pytest.approx(1.5)
+    exact = metric_row(spark, [3, 0, 7], [3, 0, 7])
+    assert [exact[m] for m in ("wape", "bias", "rmsle", "mae", "accuracy", "n")] == [0, 0, 0, 0, 1, 3]
+    assert metric_row(spark, [20, 30], [21, 24])["bias"] == pytest.approx(-0.1)
+    assert metric_row(spark, [20, 30], [29, 36])["bias"] == pytest.approx(0.3)
+    nothing_sold = metric_row(spark, [0, 0, 0], [3, 0, 6])
+    assert nothing_sold["wape"] is None and nothing_sold["mae"] == pytest.approx(3)
 
 
 def test_metrics_ignore_nan_and_empty_groups(spark):
@@ -168,19 +187,16 @@ def test_metrics_ignore_nan_and_empty_groups(spark):
 
 
 def test_hierarchy_levels(spark):
-    day = dt.date(2021, 1, 1)
-    scored = spark.createDataFrame([
-        ("m", day, day, 1, "F1", 10.0, 11.0), ("m", day, day, 1, "F2", 20.0, 19.0),
-        ("m", day, day, 2, "F1", 5.0, 6.0), ("m", day, day, 2, "F2", 15.0, 14.0),
-    ], "model string, cutoff date, date date, store_nbr long, family string, actual double, prediction double")
-    stores = spark.createDataFrame([(1, "X", "A"), (2, "Y", "B")], "store_nbr long, city string, state string")
+    pairs = {(7, "BREAD"): (40, 44), (7, "TOYS"): (60, 58), (9, "BREAD"): (10, 9), (9, "TOYS"): (90, 95)}
+    scored = spark.createDataFrame([("m", D0, D0, store, family, float(a), float(p)) for (store, family), (a, p) in pairs.items()],
+                                   "model string, cutoff date, date date, store_nbr long, family string, actual double, prediction double")
+    stores = spark.createDataFrame([(7, "Lund", "North"), (9, "Brig", "South")], "store_nbr long, city string, state string")
     levels = {r["level"]: r for r in evaluation.hierarchy_metrics(scored, stores).collect()}
-    assert len(levels) == 8
-    for name in ("total", "state", "city", "store"):
-        assert levels[name]["wape"] == pytest.approx(0.0)
-    for name in ("family", "state_family", "city_family", "store_family"):
-        assert levels[name]["wape"] == pytest.approx(0.08)
-        assert levels[name]["bias"] == pytest.approx(0.0)
+    # 200 sold, 206 forecast; single series are off by 4 + 2 + 1 + 5
+    expected = dict.fromkeys(("total", "state", "city", "store", "family"), 0.03) | dict.fromkeys(
+        ("state_family", "city_family", "store_family"), 0.06)
+    assert {name: round(r["wape"], 9) for name, r in levels.items()} == expected
+    assert all(r["bias"] == pytest.approx(0.03) for r in levels.values())
     assert levels["store_family"]["n_groups"] == 4 and levels["total"]["n_groups"] == 1
 
 
