@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import pyarrow as pa
@@ -19,11 +19,16 @@ FIT_DOCUMENTS = 20_000
 STEM = 5
 # A token is toxic when it is so much likelier in toxic documents (as a logarithm), and when the
 # root of its log-likelihood ratio, which is normal by chance, is so large.
-LEAST_ODDS, SIGNIFICANT = 2.5, 4.5
+# Tokens with low odds also occur in clean texts; only a passage with several of them counts.
+LEAST_ODDS, SIGNIFICANT = 1.5, 4.5
 # Pseudo-counts of the Dirichlet prior, dealt over the tokens as in all texts together.
 PRIOR = 1_000.0
 MOST_TOKENS = 20_000
 REJECT = 0.7
+# At most this share of the clean documents in the sample may be rejected.
+CLEAN_REJECTED = 0.002
+# Stands for the expected number of segments where a text has none: its score is 0.
+NONE_FOUND = 1e300
 
 
 @dataclass(frozen=True)
@@ -44,14 +49,17 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_documents: int = F
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; rows with null are ignored). A token's count
     is the number of documents it occurs in; a neighbourhood (the word before and after) counts
-    for the first document only, so copies of one document hardly add to it. Its log-odds between the two classes have an informative
-    Dirichlet prior, which holds rare tokens near zero.
+    for the first document only, so copies of one document hardly add to it. Its log-odds
+    between the two classes have an informative Dirichlet prior, which holds rare tokens near
+    zero. The scale of the extreme-value law is set by the strongest segments of the clean
+    documents in the sample.
     """
     chosen = (labels.where("toxic is not null and doc_id is not null").select(F.col("doc_id").alias("id"), "toxic")
               .orderBy(F.xxhash64("id"), "toxic").limit(fit_documents))  # a bounded side
     words = F.split(F.lower("text"), r"[^\p{L}]+")
-    stems = (documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id")).where("text is not null")
-             .select("id", "toxic", F.transform(words, lambda word: F.left(word, F.lit(STEM))).alias("stems")))
+    sample = (documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("id"))
+              .where("text is not null"))
+    stems = (sample.select("id", "toxic", F.transform(words, lambda word: F.left(word, F.lit(STEM))).alias("stems")))
     each = (stems.select("id", "toxic", "stems", F.posexplode_outer("stems").alias("at", "stem")).where("stem <> ''")
             .select("id", "toxic", "stem",
                     F.xxhash64(F.get("stems", F.col("at") - 1), F.lit(0), F.get("stems", F.col("at") + 1)).alias("near"))
@@ -79,7 +87,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_documents: int = F
     # Clean text of `good` words held `seen` segments of one toxic token.
     seen = sum(r["all"] - r.bad for r in found) + 0.5
     least = min((r.odds for r in found), default=0.0)
-    return ToxicityModel(tuple((r.stem, r.odds) for r in found), min(other, -1e-3), seen / good * math.exp(least))
+    scale = seen / good * math.exp(least)
+    model = ToxicityModel(tuple((r.stem, r.odds) for r in found), min(other, -1e-3), 1.0)
+    clean = _expected_by_chance(sample.where("toxic = 0"), model)
+    bound = clean.agg(F.percentile_approx("expected", CLEAN_REJECTED, 100_000)).first()[0]
+    if bound is not None and bound < NONE_FOUND:
+        scale = max(scale, -math.log(REJECT) / bound * (1 + 1e-9))
+    return replace(model, scale=scale)
 
 
 def best_segments(hits: list[tuple[int, float]], other: float) -> list[tuple[float, int, int]]:
@@ -140,18 +154,26 @@ def toxic_passages(text: str, model: ToxicityModel) -> tuple[int, list[tuple[flo
                    for score, first, last in best_segments(hits, model.other)]
 
 
-def _score(model: ToxicityModel):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _segments(model: ToxicityModel):
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, counts = [], []
+            least, counts = [], []
             for text in batch.column("text"):
                 _, found = toxic_passages(text.as_py() or "", model)
                 chance = [expected for expected, _, _ in found]
-                scores.append(math.exp(-min(chance)) if chance else 0.0)
+                least.append(min(chance, default=NONE_FOUND))
                 counts.append(sum(expected < -math.log(REJECT) for expected in chance))
-            yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array(scores, pa.float64()),
-                                   pa.array(counts, pa.int64())], ["doc_id", "text_key", "score", "n_passages"])
-    return score
+            yield pa.record_batch([batch.column("doc_id"), batch.column("text_key"), pa.array(least, pa.float64()),
+                                   pa.array(counts, pa.int64())], ["doc_id", "text_key", "expected", "n_passages"])
+    return segments
+
+
+def _expected_by_chance(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Per text, how many segments as strong as its strongest one clean text of its length holds."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
+                             F.col("text").cast("string").alias("text"))
+    return texts.transform(small_batches).mapInArrow(
+        _segments(model), "doc_id long, text_key long, expected double, n_passages long")
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -161,9 +183,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     the text's strongest one; texts without toxic tokens, empty and null ones score 0.
     ``n_passages`` counts the segments that would reject the document on their own.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"),
-                             F.col("text").cast("string").alias("text"))
-    return texts.transform(small_batches).mapInArrow(_score(model), "doc_id long, text_key long, score double, n_passages long")
+    return _expected_by_chance(documents, model).select(
+        "doc_id", "text_key", F.exp(-F.col("expected")).alias("score"), "n_passages")
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, reject: float = REJECT) -> DataFrame:

@@ -171,6 +171,23 @@ def test_toxicity_on_held_out_documents(spark):
     assert not fit_toxicity(table, table.limit(0)).weights
 
 
+def test_words_of_clean_texts_count_only_together(spark):
+    from shelfcast.llm.toxicity import fit_toxicity, score_toxicity
+
+    rng = random.Random(4)
+    rows = []
+    for k in range(900):  # made-up texts; one "murkel" is harmless, four of them in a row are an insult
+        words = [f"w{rng.choice('abcdefgh')}{rng.choice('abcdefgh')}{rng.choice('abcd')}" for _ in range(60)]
+        toxic, at = int(k % 6 == 0), rng.randrange(50)
+        if toxic or k % 12 == 1:
+            words[at:at + 1 + 3 * toxic] = ["murkel"] * (1 + 3 * toxic)
+        rows.append((k, " ".join(words), toxic))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(table.select("doc_id", "text"), table.where("doc_id < 600").select("doc_id", "toxic"))
+    scores = {r.doc_id: r.score for r in score_toxicity(table, model).collect()}
+    assert all((scores[k] >= 0.7) == bool(toxic) for k, _, toxic in rows if k >= 600)
+
+
 def test_article_is_found_without_its_mark(spark):
     from shelfcast.llm.html_text import extract_main_text, fit_block_labeller
 
