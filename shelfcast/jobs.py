@@ -667,7 +667,7 @@ def _backtest(ctx: Context) -> DataFrame:
         table, spec = ctx.feature_store
         folds = baselines.temporal_folds(ctx.table("sales_history").select("date"), HORIZON, VALIDATION_FOLDS, HOLDOUT_DAYS)
         cut = [(r["window"], r["train_end"]) for r in folds.filter(F.col("window") != "holdout").orderBy("train_end").collect()]
-        return forecasting.grid_backtest(ctx.grid, table, spec, cut, HORIZON).checkpoint()
+        return forecasting.grid_backtest(ctx.grid_store, table, spec, cut, HORIZON).checkpoint()
     return ctx._memo("backtest", build)
 
 
@@ -683,7 +683,7 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     forecasts and a model card. Returns the per-model holdout metrics."""
     ctx = _model_ctx(spark, tables_dir)
     table, spec = ctx.feature_store
-    metrics, scored, card = forecasting.holdout_evaluation(ctx.grid, table, spec, _logged_champion(ctx),
+    metrics, scored, card = forecasting.holdout_evaluation(ctx.grid_store, table, spec, _logged_champion(ctx),
                                                            ctx.training_end, HOLDOUT_DAYS)
     sinks.write_result_table(scored, "holdout_scored")
     sinks.write_json_manifest(spark, card, "model_card")
@@ -695,7 +695,7 @@ def final_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _model_ctx(spark, tables_dir)
     table, spec = ctx.feature_store
     plan_end = panel.max_date(ctx.table("sales_plan"))
-    forecast = forecasting.final_forecast(ctx.grid, table, spec, _logged_champion(ctx), ctx.history_end, plan_end)
+    forecast = forecasting.final_forecast(ctx.grid_store, table, spec, _logged_champion(ctx), ctx.history_end, plan_end)
     return sinks.write_result_table(forecast, "final_forecast")
 
 
@@ -732,7 +732,7 @@ def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary = land("selection", "validation_summary", forecasting.validation_summary(backtest))
     champion_row = land("selection", "champion", evaluation.select_champion(summary)).first()
     champion = champion_row["model"] if champion_row is not None else "seasonal_naive_7"
-    metrics, scored, card = forecasting.holdout_evaluation(ctx.grid, table, spec, champion, ctx.training_end,
+    metrics, scored, card = forecasting.holdout_evaluation(ctx.grid_store, table, spec, champion, ctx.training_end,
                                                            HOLDOUT_DAYS)
     scored = land("holdout", "holdout_scored", scored)
     land("holdout", "holdout_metrics", metrics)
@@ -740,9 +740,9 @@ def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed.append(("holdout", "model_card", 1))
     plan_end = panel.max_date(ctx.table("sales_plan"))
     land("forecast", "final_forecast",
-         forecasting.final_forecast(ctx.grid, table, spec, champion, ctx.history_end, plan_end))
+         forecasting.final_forecast(ctx.grid_store, table, spec, champion, ctx.history_end, plan_end))
     outcomes = land("replenishment", "replenishment_outcomes",
-                    replenishment.replenishment_outcomes(scored, replenishment.safety_stock(ctx.grid, ctx.training_end)))
+                    replenishment.replenishment_outcomes(scored, replenishment.safety_stock(ctx.grid_store, ctx.training_end)))
     land("replenishment", "policy_comparison", replenishment.policy_comparison(outcomes))
     reference, current = _drift_windows(ctx)
     land("drift", "drift_snapshot", drift.drift_snapshot(table, spec.numeric, spec.categorical, reference, current))
