@@ -125,6 +125,20 @@ def test_urls_follow_the_longest_rule(spark):
     assert all((r.host, r.path, r.rule, r.verdict) == cases[r.url] for r in rows)
 
 
+def test_unwanted_sites_are_blocked_by_category(spark):
+    from shelfcast.llm.url_rules import judge_urls
+
+    # made-up addresses
+    blocked = ["http://adult.movies.org/", "http://freeporntube.net/a", "https://www.royal-poker-club.org", "http://bigcasino24.net/",
+               "http://buy-meds.org/x", "http://viagra4u.net", "http://click.tracker.net/p", "http://link-farm.org/",
+               "http://site.org/casino/?a=1", "http://ads.site.org/b"]
+    allowed = ["http://adult-education.org/", "http://young-adult.org/", "http://ville-pornic.net/", "http://specialists.org/",
+               "http://sussex.org/", "http://alphabet.org/", "http://parcel-tracking.net/", "http://headtracker.org/",
+               "http://site.org/news/casino-closes", "http://site.org/?next=http://casino.org/", "http://uploads.org/"]
+    pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    assert {r.url for r in judge_urls(pages).collect() if r.verdict == "block"} == set(blocked)
+
+
 def test_neighbours_equal_all_pairs(spark, monkeypatch):
     from shelfcast.llm import nearest
 
