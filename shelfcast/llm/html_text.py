@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import small_batches
 
-# The network is fitted on at most so many pages, those with the smallest hash of page_id,
-# and on the first blocks of each.
-FIT_PAGES, FIT_BLOCKS = 300, 48
+# The network is fitted on at most so many pages, those with the smallest hash of page_id.
+FIT_PAGES = 300
+# Longer pages are learnt in stretches of so many blocks, which bounds the steps of one pass.
+STRETCH = 256
 ROUNDS = 120
 TAG_SLOTS, WORD_SLOTS, UNITS = 64, 32, 12
 
@@ -172,12 +174,17 @@ class BlockLabeller:
             found |= {f"{way}_in": d_in, f"{way}_back": d_back}
         return found
 
-    def fit(self, x: np.ndarray, mask: np.ndarray, y: np.ndarray, rounds: int = ROUNDS, rate: float = 0.02) -> None:
-        """Adam over the whole sample at once."""
+    def fit(self, batches: list[tuple[np.ndarray, np.ndarray, np.ndarray]], rounds: int = ROUNDS, rate: float = 0.02) -> None:
+        """Adam over the whole sample at once; ``batches`` hold vectors, mask and labels."""
+        blocks = sum(mask.sum() for _, mask, _ in batches)
         mean = {name: np.zeros_like(w) for name, w in self.weights.items()}
         spread = {name: np.zeros_like(w) for name, w in self.weights.items()}
         for step in range(1, rounds + 1):
-            for name, gradient in self._gradients(x, mask, y).items():
+            total = {name: np.zeros_like(w) for name, w in self.weights.items()}
+            for x, mask, y in batches:
+                for name, gradient in self._gradients(x, mask, y).items():
+                    total[name] += gradient * (mask.sum() / blocks)
+            for name, gradient in total.items():
                 mean[name] += 0.1 * (gradient - mean[name])
                 spread[name] += 0.01 * (gradient ** 2 - spread[name])
                 self.weights[name] -= rate * (mean[name] / (1 - 0.9 ** step)) / (np.sqrt(spread[name] / (1 - 0.99 ** step)) + 1e-8)
@@ -192,6 +199,17 @@ def _padded(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
+def _fit_batches(pages: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Every block of the pages (vectors, labels), padded among stretches of similar length."""
+    alike = defaultdict(list)
+    for vectors, labels in pages:
+        for start in range(0, len(labels), STRETCH):
+            stretch = slice(start, start + STRETCH)
+            alike[len(labels[stretch]).bit_length()].append((vectors[stretch], labels[stretch]))
+    return [(*_padded([vectors for vectors, _ in group]), _padded([labels for _, labels in group])[0])
+            for group in alike.values()]
+
+
 def fit_block_labeller(pages: DataFrame, fit_pages: int = FIT_PAGES) -> BlockLabeller:
     """Fit the network on pages that mark their article.
 
@@ -200,13 +218,12 @@ def fit_block_labeller(pages: DataFrame, fit_pages: int = FIT_PAGES) -> BlockLab
     """
     sample = (pages.where("html is not null").select("page_id", "html")
               .orderBy(F.xxhash64("page_id"), "page_id").limit(fit_pages).collect())  # a bounded sample
-    split = [blocks[:FIT_BLOCKS] for blocks in (page_blocks(row.html) for row in sample) if blocks]
+    split = [blocks for blocks in (page_blocks(row.html) for row in sample) if blocks]
     network = BlockLabeller(TAG_SLOTS + WORD_SLOTS + 4)
     marked = [(blocks, labels) for blocks in split if (labels := labels_from_structure(blocks)).any()]
     if marked:
-        x, mask = _padded([block_vectors(b, hide) for hide in (frozenset(), CONTENT) for b, _ in marked])
-        y, _ = _padded([labels for _ in range(2) for _, labels in marked])
-        network.fit(x, mask, y)
+        network.fit(_fit_batches([(block_vectors(blocks, hide), labels)
+                                  for hide in (frozenset(), CONTENT) for blocks, labels in marked]))
     return network
 
 

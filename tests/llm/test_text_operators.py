@@ -216,6 +216,18 @@ def test_article_is_found_without_its_mark(spark):
     assert found[2].text == found[3].text == "" and found[1].n_chars == len(found[1].text)
 
 
+def test_ends_of_long_pages_are_learnt(spark):
+    from shelfcast.llm.html_text import extract_main_text, fit_block_labeller
+
+    # made-up pages: a long article, then comments in elements that occur nowhere else
+    story = "".join(f"<p>Part {k} of the story</p>" for k in range(60))
+    page = "<html><body><{0}>" + story + "</{0}>" + "<section><dl><dd>Reader says hello</dd></dl></section>" * 20 + "</body></html>"
+    pages = spark.createDataFrame([(k, "u", page.format("article")) for k in range(20)], "page_id long, url string, html string")
+    plain = spark.createDataFrame([(1, "u", page.format("div"))], pages.schema)
+    text = extract_main_text(plain, fit_block_labeller(pages)).first().text
+    assert text.count("story") == 60 and "Reader" not in text
+
+
 def _odd_texts():
     rng = random.Random(2)
     parts = ["a", "Word", ".", ",", "..", "\n", "\n\n", " ", "  ", "'s", "!", "é", "́", "\t", " ", "12", "日本", "<|endoftext|>", "İ", "😀"]
