@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm.chunked_bpe import encoding_round_trip
 from shelfcast.llm.decontamination import benchmark_overlap
 from shelfcast.llm.encoding import model_text
+from shelfcast.llm.fertility import judge_quality
 from shelfcast.llm.html_text import extract_main_text
 from shelfcast.llm.line_dedup import without_repeated_lines
 from shelfcast.llm.near_duplicates import near_duplicate_groups
@@ -26,7 +27,7 @@ from shelfcast.llm.toxicity import REJECT, fit_toxicity, score_toxicity
 from shelfcast.llm.url_rules import judge_urls
 from shelfcast.session import checkpoint_dir
 
-WORD_MODEL, BYTE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.json"
+WORD_MODEL, BYTE_MODEL, PIECE_MODEL = "word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -102,3 +103,11 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles overlap by 85 hundredths or more."""
     return near_duplicate_groups(table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
+
+
+def text_quality(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Decide for every document whether it reads like its language."""
+    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+        verdicts = judge_quality(table(spark, tables_dir, "documents"), file.read())
+    return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                           "kept", "reason", "n_tokens", "chars_per_token", "byte_share", "token_bits")
