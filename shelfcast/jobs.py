@@ -672,7 +672,7 @@ def _backtest(ctx: Context) -> DataFrame:
 
 
 def grid_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every baseline and tree preset on both validation folds: error, bias, promotion WAPE and status."""
+    """Every baseline and every parameter set of the tree presets on both validation folds: error, bias, promotion WAPE and status."""
     ctx = _model_ctx(spark, tables_dir)
     checkpoint_dir(spark)
     return _backtest(ctx)
@@ -683,8 +683,8 @@ def holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     forecasts and a model card. Returns the per-model holdout metrics."""
     ctx = _model_ctx(spark, tables_dir)
     table, spec = ctx.feature_store
-    metrics, scored, card = forecasting.holdout_evaluation(ctx.grid_store, table, spec, _logged_champion(ctx),
-                                                           ctx.training_end, HOLDOUT_DAYS)
+    metrics, scored, card = forecasting.holdout_evaluation(ctx.grid_store, table, spec,
+                                                           forecasting.candidate(_logged_champion(ctx)), ctx.training_end, HOLDOUT_DAYS)
     sinks.write_result_table(scored, "holdout_scored")
     sinks.write_json_manifest(spark, card, "model_card")
     return metrics
@@ -695,7 +695,8 @@ def final_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _model_ctx(spark, tables_dir)
     table, spec = ctx.feature_store
     plan_end = panel.max_date(ctx.table("sales_plan"))
-    forecast = forecasting.final_forecast(ctx.grid_store, table, spec, _logged_champion(ctx), ctx.history_end, plan_end)
+    forecast = forecasting.final_forecast(ctx.grid_store, table, spec, forecasting.candidate(_logged_champion(ctx)),
+                                          ctx.history_end, plan_end)
     return sinks.write_result_table(forecast, "final_forecast")
 
 
@@ -730,8 +731,10 @@ def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed.append(("features", "feature_table", table.count()))
     backtest = land("backtest", "grid_backtest", _backtest(ctx))
     summary = land("selection", "validation_summary", forecasting.validation_summary(backtest))
-    champion_row = land("selection", "champion", evaluation.select_champion(summary)).first()
-    champion = champion_row["model"] if champion_row is not None else "seasonal_naive_7"
+    # The summary has one row per candidate: a model's parameters take part in its name while they compete.
+    named = summary.withColumn("model", F.concat_ws(":", "model", "params"))
+    champion_row = land("selection", "champion", evaluation.select_champion(named)).first()
+    champion = forecasting.candidate(*(champion_row["model"].split(":", 1) if champion_row else ["seasonal_naive_7"]))
     metrics, scored, card = forecasting.holdout_evaluation(ctx.grid_store, table, spec, champion, ctx.training_end,
                                                            HOLDOUT_DAYS)
     scored = land("holdout", "holdout_scored", scored)
