@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.sizing import broadcast_if_small
 from shelfcast.operators import (audit, baselines, diagnostics, drift, evaluation, features, models, panel,
-                                 profiling, replenishment, scope, statistical)
+                                 point_in_time, profiling, reconciliation, replenishment, scope, statistical)
 from shelfcast.sources import sales as sales_ops
 from shelfcast.sources import sinks
 from shelfcast.plans import forecasting
 from shelfcast.session import checkpoint_dir, results_dir
 from shelfcast.sources.tables import RAW_TABLES, load_tables
+from shelfcast.sources.text_tables import read_tolerant_tables
 
 HORIZON = 16
 HOLDOUT_DAYS = 16
@@ -396,6 +397,29 @@ def statistical_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statistical.statistical_benchmark(ctx.grid, _last_fold_end(ctx), HORIZON)
 
 
+def point_in_time_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the baselines on the sales known when each forecast was due, beside the sales known today."""
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    checkpoint_dir(spark)
+    folds = baselines.temporal_folds(ctx.table("sales_history").select("date"), HORIZON, VALIDATION_FOLDS, HOLDOUT_DAYS).collect()
+    windows = [(row["window"], row["train_end"], row["forecast_start"]) for row in folds]
+    return point_in_time.point_in_time_backtest(ctx.facts, ctx.table("item_catalog"), windows, HORIZON)
+
+
+def reconciled_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Make the logged store-family forecasts of the holdout agree with direct forecasts of every level above."""
+    ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog", "store_master")
+    return reconciliation.reconciled_forecast(ctx.grid_store, ctx.table("forecast_runs"), ctx.table("store_master"),
+                                              ctx.training_end, HORIZON)
+
+
+def item_plan_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deal the logged store-family forecasts of the plan out to its items, and land the result."""
+    ctx = _ctx(spark, tables_dir, "sales_plan", "sales_history", "item_catalog", "forecast_runs")
+    return sinks.write_result_table(reconciliation.item_forecast(
+        ctx.table("sales_plan"), ctx.valid, ctx.table("item_catalog"), ctx.table("forecast_runs"), ctx.history_end), "item_plan_forecast")
+
+
 # ---------------------------------------------------------------- audit, typing and scope
 
 def raw_table_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,6 +492,36 @@ def scope_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.write_json_manifest(spark, manifest, "scope_manifest")
 
 
+def scoped_panel(spark: SparkSession, tables_dir: str, stores: list[int] | None = None,
+                 families: list[str] | None = None) -> DataFrame:
+    """Choose the scope of a run, write it as a manifest, and land the panel of just that scope.
+
+    ``stores`` and ``families`` replace the automatic choice. Facts and plan are cut down to the scope before
+    they are rolled up, so a series starts at its first row in scope. Fails when no series is left.
+    """
+    ctx = _model_ctx(spark, tables_dir)
+    lo, hi, _ = _scope_window(ctx)
+    chosen = scope.select_stores_diverse(scope.store_volume_stats(ctx.valid, ctx.table("store_master"), lo, hi), n=8, explicit=stores)
+    listed = scope.select_families_quota(
+        scope.family_selection_stats(ctx.valid, ctx.table("item_catalog"), chosen, lo, hi), n=12, explicit=families)
+    manifest = sinks.write_json_manifest(
+        spark, scope.scope_manifest(scope.scope_dates(ctx.table("sales_history")), chosen, listed), "run_scope")
+    items, first_day = ctx.table("item_catalog"), manifest.first()["history_start"]
+    facts = scope.within_scope(ctx.facts.where(F.col("date") >= F.lit(first_day)), items, manifest)
+    plan = scope.within_scope(ctx.table("sales_plan"), items, manifest)
+    whole = panel.assemble_panel(facts, plan, items, *(ctx.table(name) for name in (
+        "store_master", "oil_prices", "holiday_events", "store_transactions")))
+    landed = sinks.write_result_table(whole.withColumn("transactions", F.col("transactions").cast("long")), "scoped_panel")
+    panel.require_series(landed)
+    return landed
+
+
+def csv_intake_audit(spark: SparkSession, files_dir: str) -> DataFrame:
+    """Audit the raw tables as comma-separated text, ``<table>.csv``: count broken lines, profile the rest, land the audit."""
+    files = read_tolerant_tables(spark, files_dir, RAW_TABLES)
+    return sinks.write_result_table(audit.intake_audit(files), "csv_intake_audit")
+
+
 def _family_weights(ctx: Context) -> DataFrame:
     _, _, history_start = _scope_window(ctx)
     return scope.family_weights(ctx.valid, ctx.table("item_catalog"), history_start, ctx.training_end)

@@ -37,7 +37,7 @@ def temporal_folds(dates: DataFrame, horizon: int = 16, folds: int = 2, holdout_
                           start.alias("forecast_start"), end.alias("forecast_end"))
 
 
-def _recent_state(grid: DataFrame, train_end: dt.date, width: int = 28) -> DataFrame:
+def _recent_state(grid: DataFrame, train_end: dt.date, width: int = 28, keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
     """Per series with history up to T: the last ``width`` values (NULL before its start),
     its mean up to T, and its mean per weekday. One partial aggregate over the grid."""
     t = F.lit(train_end)
@@ -45,7 +45,7 @@ def _recent_state(grid: DataFrame, train_end: dt.date, width: int = 28) -> DataF
     age = F.datediff(t, F.col("date"))
     recent = F.array(*[F.max(F.when(age == width - 1 - j, F.col("sales"))) for j in range(width)])
     weekday_means = F.array(*[F.avg(F.when(F.weekday("date") == k, F.col("sales"))) for k in range(7)])
-    return hist.groupBy(*SERIES_KEYS).agg(
+    return hist.groupBy(*keys).agg(
         recent.alias("recent"), F.avg("sales").alias("series_mean"), weekday_means.alias("weekday_means"))
 
 
@@ -67,14 +67,15 @@ def seasonal_naive(grid: DataFrame, train_end: dt.date, horizon: int = 16, seaso
     return rows.select("store_nbr", "family", "date", F.col("horizon_step").cast("int"), pred.alias("prediction"))
 
 
-def four_week_mean(grid: DataFrame, train_end: dt.date, horizon: int = 16, weeks: int = 4) -> DataFrame:
+def four_week_mean(grid: DataFrame, train_end: dt.date, horizon: int = 16, weeks: int = 4,
+                   keys: tuple[str, ...] = SERIES_KEYS) -> DataFrame:
     """Mean of the present values 7, 14, 21 and 28 days earlier, feeding clipped forecasts forward.
 
     The per-series state is the last 28 actuals; ``aggregate`` appends one forecast per
     horizon day, so later days average earlier forecasts with the remaining actuals.
     """
     width = 7 * weeks
-    state = _recent_state(grid, train_end, width=width)
+    state = _recent_state(grid, train_end, width, keys)
 
     def step(acc: Column, _h: Column) -> Column:
         n = F.size(acc)
@@ -85,9 +86,9 @@ def four_week_mean(grid: DataFrame, train_end: dt.date, horizon: int = 16, weeks
         return F.concat(acc, F.array(F.greatest(mean, F.lit(0.0))))
 
     rolled = state.withColumn("_path", F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), F.col("recent"), step))
-    forecasts = rolled.select(*SERIES_KEYS, F.posexplode(F.slice("_path", width + 1, horizon)).alias("_i", "prediction"))
+    forecasts = rolled.select(*keys, F.posexplode(F.slice("_path", width + 1, horizon)).alias("_i", "prediction"))
     return forecasts.select(
-        "store_nbr", "family", F.date_add(F.lit(train_end), F.col("_i") + 1).alias("date"),
+        *keys, F.date_add(F.lit(train_end), F.col("_i") + 1).alias("date"),
         (F.col("_i") + 1).cast("int").alias("horizon_step"), "prediction")
 
 

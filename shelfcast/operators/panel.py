@@ -315,11 +315,24 @@ def unique_stores(stores: DataFrame) -> DataFrame:
 def curated_panel(valid: DataFrame, plan: DataFrame, items: DataFrame, stores: DataFrame,
                   oil: DataFrame, holidays: DataFrame, transactions: DataFrame,
                   test_start: dt.date | None = None, end_date: dt.date | None = None) -> DataFrame:
+    """The panel of :func:`assemble_panel`; raises if no series is left."""
+    panel = assemble_panel(valid, plan, items, stores, oil, holidays, transactions, test_start, end_date)
+    require_series(panel)
+    return panel
+
+
+def require_series(panel: DataFrame) -> None:
+    if panel.isEmpty():
+        raise ValueError("no series left after scoping: the panel is empty")
+
+
+def assemble_panel(valid: DataFrame, plan: DataFrame, items: DataFrame, stores: DataFrame,
+                   oil: DataFrame, holidays: DataFrame, transactions: DataFrame,
+                   test_start: dt.date | None = None, end_date: dt.date | None = None) -> DataFrame:
     """The dense panel of history and plan, enriched with catalog, store, oil, holiday and traffic columns.
 
     Facts are reduced to series-days before any dimension is joined. Holidays reach
-    stores unknown to the store table through National events only. Raises if no series
-    is left.
+    stores unknown to the store table through National events only.
     """
     spine = date_spine(valid, plan, items, test_start, end_date)
     catalog = broadcast_if_small(family_catalog_stats(items))
@@ -345,8 +358,6 @@ def curated_panel(valid: DataFrame, plan: DataFrame, items: DataFrame, stores: D
                                "is_regional_event", "is_local_event"])
         .fillna("None", subset=["holiday_types", "holiday_descriptions"])
     )
-    if panel.select("store_nbr").limit(1).count() == 0:
-        raise ValueError("no series left after scoping: the curated panel is empty")
     return panel.select(*PANEL_COLUMNS)
 
 
