@@ -256,12 +256,12 @@ def promotion_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def day_of_week_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
-    return profiling.day_of_week_effects(ctx.grid)
+    return profiling.day_of_week_effects(ctx.grid_store)
 
 
 def holiday_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog", "holiday_events", "store_master")
-    return profiling.holiday_effects(ctx.grid, ctx.table("holiday_events"), ctx.table("store_master"))
+    return profiling.holiday_effects(ctx.grid_store, ctx.table("holiday_events"), ctx.table("store_master"))
 
 
 def oil_sales_spearman(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -617,11 +617,30 @@ def population_stability_index(spark: SparkSession, tables_dir: str) -> DataFram
 def drift_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "sales_history", "sales_plan", "item_catalog", "store_master",
                "oil_prices", "holiday_events", "store_transactions")
-    table, spec = ctx.features
+    table, spec = ctx.feature_store
     reference, current = _drift_windows(ctx)
     return drift.drift_snapshot(table, spec.numeric, spec.categorical, reference, current)
 
 
+def report_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete rankings for the run report, highest first.
+
+    Families by the champion's forecast error on the holdout and by promotion uplift, and the lag and window features by drift,
+    those with an alert first.
+    """
+    ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog")
+    grid = ctx.grid_store
+    holdout = evaluation.scored_forecasts(ctx.table("forecast_runs"), grid, ctx.history_end).where(
+        (F.col("cutoff") == F.lit(ctx.training_end)) & (F.col("model") == _logged_champion(ctx)))
+    errors = evaluation.segmented_metrics(holdout, ("family",))
+    window_features = diagnostics.lag_window_features()
+    drifted = drift.drift_snapshot(features.lag_window_table(grid).checkpoint(), window_features, [], *_drift_windows(ctx), decimals=6)
+    return evaluation.rankings({
+        "family_error": errors.select(F.col("segment_value").alias("item"), F.col("wape").alias("value")),
+        "family_uplift": profiling.promotion_effects(grid).select(F.col("family").alias("item"), F.col("uplift_rel").alias("value")),
+        "feature_drift": drifted.select(F.col("feature").alias("item"), F.col("psi").alias("value"), "alert")})
+
+
 def unseen_category_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unseen-category rate of the series' categorical attributes (family, store, store type)."""
     ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog", "store_master")

@@ -8,6 +8,7 @@ then one grouped aggregate (or one grouping-sets pass) over the scored table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -189,6 +190,17 @@ def select_champion(summary: DataFrame, guardrail: float = BIAS_GUARDRAIL) -> Da
             .select("model", "mean_wape", "mean_bias", "guardrail_passed"))
 
 
+def rankings(tables: dict[str, DataFrame]) -> DataFrame:
+    """Put the items of several small report tables in order: ``ranking, position, item, value, alert``.
+
+    Items with an ``alert`` (a column a table may have) come first, then the highest ``value``, NULL last; ties go by item.
+    """
+    rows = [(table if "alert" in table.columns else table.withColumn("alert", F.lit(None).cast("boolean")))
+            .select(F.lit(name).alias("ranking"), "item", "value", "alert") for name, table in tables.items()]
+    order = Window.partitionBy("ranking").orderBy(F.desc_nulls_last("alert"), F.desc_nulls_last("value"), "item")
+    return reduce(DataFrame.union, rows).select("ranking", F.row_number().over(order).alias("position"), "item", "value", "alert")
+
+
 def gain_vs_baseline(summary: DataFrame, champion: DataFrame, baselines=BASELINE_MODELS) -> DataFrame:
     """Relative WAPE gain of the champion over the best baseline; NULL when undefined."""
     none = F.lit(None).cast("double")

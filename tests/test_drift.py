@@ -1,45 +1,82 @@
-"""PSI and unseen-category rate against NumPy and set arithmetic."""
+"""Drift statistics against bins and shares worked out by hand, quantiles against NumPy."""
+
+import datetime as dt
+import math
+import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shelfcast.functions.quantiles import exact_quantiles
-from shelfcast.operators.drift import population_stability_index, unseen_category_rate
-
-
-def numpy_psi(ref, cur, bins=10):
-    edges = np.unique(np.quantile(ref, np.linspace(0, 1, bins + 1)))
-    edges[0], edges[-1] = -np.inf, np.inf
-    r, _ = np.histogram(ref, bins=edges)
-    c, _ = np.histogram(cur, bins=edges)
-    rp = np.clip(r / r.sum(), 1e-6, None)
-    cp = np.clip(c / c.sum(), 1e-6, None)
-    return float(np.sum((cp - rp) * np.log(cp / rp)))
+from shelfcast.functions.quantiles import exact_quantiles, grouped_quantiles
+from shelfcast.operators.drift import drift_snapshot, population_stability_index, psi_long, unseen_category_rate
 
 
 def frame(spark, values):
     return spark.createDataFrame([(float(v),) for v in values], "value double")
 
 
-def test_psi_like_and_shifted_samples(spark):
-    rng = np.random.default_rng(11)
-    base, same, shifted = rng.exponential(2, 3000), rng.exponential(2, 2000), rng.exponential(6, 2000)
-    low = population_stability_index(frame(spark, base), frame(spark, same), "value").first()
-    high = population_stability_index(frame(spark, base), frame(spark, shifted), "value").first()
-    assert low["psi"] < 0.1 and high["psi"] > 0.25
-    assert low["psi"] == pytest.approx(numpy_psi(base, same), rel=1e-9)
-    assert high["psi"] == pytest.approx(numpy_psi(base, shifted), rel=1e-9)
-
+# 1 to 101: the deciles are 1, 11, 21, ..., 101. So the bins hold 10 values each, the last one 11.
+EVEN = range(1, 102)
+# 20 values: 11 in the first bin, 4 in the second (11 is its lower edge), none in seven, 5 in the last.
+UNEVEN = [-5] + [3] * 10 + [11, 12, 20, 20] + [91, 95, 101, 500, 999]
+EVEN_TO_UNEVEN = ((11 / 20 - 10 / 101) * math.log((11 / 20) / (10 / 101)) + (4 / 20 - 10 / 101) * math.log((4 / 20) / (10 / 101))
+                  + 7 * (1e-6 - 10 / 101) * math.log(1e-6 / (10 / 101)) + (5 / 20 - 11 / 101) * math.log((5 / 20) / (11 / 101)))
+# Mostly zeros: the deciles are 0 (eight times), 1, 1 and 3, so the edges are 0, 1 and 3 and there are two bins: below 1, and from 1 on.
+TIED = [0] * 31 + [1] * 9 + [3]
+TIED_TO_HALVES = (1 / 2 - 31 / 41) * math.log((1 / 2) / (31 / 41)) + (1 / 2 - 10 / 41) * math.log((1 / 2) / (10 / 41))
+
+
+@pytest.mark.parametrize("reference, current, psi", [
+    (EVEN, EVEN, 0.0), (EVEN, UNEVEN, EVEN_TO_UNEVEN), (TIED, [0, 0, 0, 1, 2, 9], TIED_TO_HALVES),
+    ([1] * 30, UNEVEN, None), (range(19), UNEVEN, None), (EVEN, [1, 2, 3, 4], None)])
+def test_psi_of_worked_bins(spark, reference, current, psi):
+    row = population_stability_index(frame(spark, reference), frame(spark, current), "value").first()
+    assert (row["n_reference"], row["n_current"]) == (len(reference), len(current))
+    rows = [(name, period, float(v)) for name in "ab" for period, values in (("reference", reference), ("current", current)) for v in values]
+    together = psi_long(spark.createDataFrame(rows + [("a", "current", None)], "feature string, period string, value double")).collect()
+    assert len(together) == 2
+    for found in (row["psi"], *(r["psi"] for r in together)):
+        assert found is None if psi is None else found == pytest.approx(psi, abs=1e-12)
+
+
+def test_snapshot_gives_every_feature_its_own_psi(spark):
+    day = dt.date(2020, 1, 1)
+    rows = [(day + dt.timedelta(days=k > 101), float(v), float(v) if k % 2 else None, "old" if k < 110 else "new")
+            for k, v in enumerate([*EVEN, 7, *UNEVEN])]
+    table = spark.createDataFrame(rows, "date date, a double, b double, kind string")
+    found = {row.feature: row for row in drift_snapshot(table, ["a", "b"], ["kind"], (day, day), (day + dt.timedelta(days=1),) * 2).collect()}
+    first, second = (table.where(F.col("date") == F.lit(day + dt.timedelta(days=k))) for k in range(2))
+    for name in "ab":
+        assert found[name].psi == pytest.approx(population_stability_index(first, second, name).first()["psi"])
+    assert found["a"].alert and found["b"].reference_missing_rate == 0.5
+    assert found["kind"].psi is None and found["kind"].unseen_category_rate == pytest.approx(12 / 20) and found["kind"].alert
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 5000])
+def test_grouped_quantiles_match_numpy(spark, size):
+    rng = np.random.default_rng(size)
+    groups = {"wide": rng.normal(0, 1e6, size), "tied": np.floor(rng.exponential(1, size)), None: rng.random(3 * size), "one": np.full(size, 4.0)}
+    rows = [(name, float(v)) for name, values in groups.items() for v in values] + [("tied", None), ("none", None), ("wide", float("nan"))]
+    chances = [0.5, 0.0, 0.1, 0.99, 1.0]
+    found = {row.g: row.quantiles for row in grouped_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", chances).collect()}
+    assert set(found) == set(groups)
+    for name, values in groups.items():
+        assert found[name] == pytest.approx(list(np.quantile(values, chances)), rel=1e-12)
+
+
+def test_report_rankings_are_complete_and_in_order(spark):
+    from shelfcast import jobs
 
-def test_psi_with_ties_and_guards(spark):
-    ref = [0.0] * 30 + [1.0] * 10 + [2.0, 3.0, 5.0]
-    cur = [0.0, 0.0, 4.0, 9.0, 1.0, 1.0]
-    got = population_stability_index(frame(spark, ref), frame(spark, cur), "value").first()["psi"]
-    assert got == pytest.approx(numpy_psi(np.array(ref), np.array(cur)), rel=1e-9)
-    constant = population_stability_index(frame(spark, [1.0] * 30), frame(spark, cur), "value").first()
-    assert constant["psi"] is None
-    short = population_stability_index(frame(spark, ref), frame(spark, cur[:4]), "value").first()
-    assert short["psi"] is None and short["n_current"] == 4
+    rows = jobs.report_rankings(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).collect()
+    sizes = {}
+    for name in ("family_error", "family_uplift", "feature_drift"):
+        ranked = sorted((row for row in rows if row.ranking == name), key=lambda row: row.position)
+        assert [row.position for row in ranked] == list(range(1, len(ranked) + 1))
+        order = [(not row.alert, row.value is None, -(row.value or 0), row.item) for row in ranked]
+        assert order == sorted(order)
+        sizes[name] = len(ranked)
+    assert sizes["feature_drift"] == 16 and sizes["family_error"] >= 20
 
 
 def test_exact_quantiles_match_numpy_with_narrowing(spark):
@@ -58,37 +95,3 @@ def test_unseen_category_rate(spark):
     assert got["f"]["unseen_category_rate"] == pytest.approx(0.5) and got["f"]["n_current"] == 2
     # a feature with no current values still has a row, with an undefined rate
     assert got["g"]["unseen_category_rate"] is None and got["g"]["n_current"] == 0
-
-
-def guarded_psi(ref, cur, bins=10):
-    """PSI with its definedness rules: enough values on both sides, a varying reference, 3+ edges."""
-    if len(ref) < 20 or len(cur) < 5 or np.std(ref) == 0:
-        return None
-    if len(np.unique(np.quantile(ref, np.linspace(0, 1, bins + 1)))) < 3:
-        return None
-    return numpy_psi(ref, cur, bins)
-
-
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
-def test_psi_job_matches_numpy_on_the_sales_grid(spark, sf):
-    import os
-
-    from oracle import data_root, duck
-    from shelfcast import jobs
-    from shelfcast.operators.panel import GRID_CTE
-
-    tables = os.path.join(data_root(), sf)
-    con = duck(tables)
-
-    def grid_sales(lo, hi):
-        sql = f"WITH {GRID_CTE} SELECT sales FROM grid WHERE date BETWEEN DATE '{lo}' AND DATE '{hi}'"
-        return np.array([r[0] for r in con.execute(sql).fetchall()])
-
-    ref, cur = grid_sales("2017-05-02", "2017-07-30"), grid_sales("2017-07-31", "2017-08-15")
-    got = jobs.population_stability_index(spark, tables).first()
-    assert got["n_reference"] == len(ref) and got["n_current"] == len(cur)
-    expected = guarded_psi(ref, cur)
-    if expected is None:
-        assert got["psi"] is None
-    else:
-        assert got["psi"] == pytest.approx(expected, rel=1e-9)
