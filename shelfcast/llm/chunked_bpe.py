@@ -19,6 +19,9 @@ CUT_MASK = np.uint32(1023)
 # Bytes of chunks that one task remembers.
 REMEMBERED_BYTES = 64 << 20
 
+# Tokens on either side of a join within which a word is looked for.
+NEAR_TOKENS = 16
+
 # Bytes that begin a white-space character in UTF-8.
 _MAYBE_SPACE = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 
@@ -48,6 +51,7 @@ class ChunkEncoder:
         self.words, self.bytes = word_encoder(model), token_bytes(model)
         # Tokens of a blank and the beginning of a word: a text may be cut before them.
         self.opens = [t[:1] == b" " and len(t) > 1 and t[1] not in _MAYBE_SPACE for t in self.bytes]
+        self.starts_character = [t[:1] != b"" and t[0] & 0xC0 != 0x80 for t in self.bytes]
         self.known: dict[bytes, list[int]] = {}
         self.size = 0
 
@@ -71,22 +75,40 @@ class ChunkEncoder:
         return ids
 
     def _append(self, ids: list[int], more: list[int]) -> None:
-        """Add the ids of the next chunk, encoding anew what lies around the join.
+        """Add the ids of the next chunk, encoding anew what lies around the join until the result agrees.
 
-        The stretch to encode grows both ways until it begins and ends where a word opens;
-        there the ids on either side agree with those of the whole text.
+        The stretch to encode begins and ends where a word opens, if that is near. Otherwise, as in text without blanks,
+        it begins and ends anywhere between characters, and holds once its first and last token come out as they were:
+        byte-pair encodings are right as a whole when every two neighbouring tokens are. If they don't, it doubles.
         """
-        start, stop = len(ids) - 1, 0
-        while start > 0 and not self.opens[ids[start]]:
-            start -= 1
-        while stop < len(more) and not self.opens[more[stop]]:
-            stop += 1
-        start = max(start, 0)
-        if stop or not more:
-            around = b"".join(map(self.bytes.__getitem__, ids[start:] + more[:stop]))
-            ids[start:] = self._ids([around])[0]
+        reach = NEAR_TOKENS
+        while more:
+            start, at_word = self._opening(ids, len(ids) - 1, -1, reach)
+            stop, to_word = self._opening(more, 0, 1, reach)
+            before, after = ids[start:], more[:stop]
+            if not after and to_word:
+                break
+            found = self._ids([b"".join(map(self.bytes.__getitem__, before + after))])[0]
+            if (at_word or found[:1] == before[:1]) and (to_word or found[-1:] == after[-1:]):
+                ids[start:] = found
+                break
+            reach *= 2
+        else:
+            stop = 0
         ids += more[stop:]
 
+    def _opening(self, ids: list[int], at: int, way: int, reach: int) -> tuple[int, bool]:
+        """From ``at`` on, where a word opens or the ids end, within ``reach`` tokens; else a place between characters
+        beyond them. And whether it is the former."""
+        edge = 0 if way < 0 else len(ids)
+        while at != edge:
+            if 0 <= at < len(ids) and self.opens[ids[at]]:
+                return at, True
+            if reach <= 0 and self.starts_character[ids[at]]:
+                return at, False
+            at, reach = at + way, reach - 1
+        return max(edge, 0), True
+
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 

@@ -25,7 +25,8 @@ TAG_SLOTS, WORD_SLOTS, UNITS = 64, 32, 12
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
+    # A quote opens a value only after "="; one that never closes is an ordinary character.
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>(?:[^>=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*))>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[^\W_]+")
 
@@ -109,9 +110,9 @@ def block_vectors(blocks: list[Block], hide: frozenset[str] = frozenset()) -> np
     return vectors
 
 
-def labels_from_structure(blocks: list[Block]) -> np.ndarray:
-    """Content blocks of pages that mark their article; other pages have none."""
-    return np.array([bool(CONTENT.intersection(b.path)) and not SURROUND.intersection(b.path) for b in blocks], np.float32)
+def labels_from_structure(blocks: list[Block], marked: bool = True) -> np.ndarray:
+    """Content blocks of pages that mark their article; other pages have none. If not ``marked``, all that nothing marks as surroundings."""
+    return np.array([(not marked or bool(CONTENT.intersection(b.path))) and not SURROUND.intersection(b.path) for b in blocks], np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -214,16 +215,21 @@ def fit_block_labeller(pages: DataFrame, fit_pages: int = FIT_PAGES) -> BlockLab
     """Fit the network on pages that mark their article.
 
     Each page is learnt twice, the second time with the marks of content hidden from the
-    network, so it also knows articles by what surrounds them.
+    network, so it also knows articles by what surrounds them. In a collection where no page of the sample
+    marks an article, everything outside menus, footers and other marked surroundings counts as content.
     """
-    sample = (pages.where("html is not null").select("page_id", "html")
-              .orderBy(F.xxhash64("page_id"), "page_id").limit(fit_pages).collect())  # a bounded sample
-    split = [blocks for blocks in (page_blocks(row.html) for row in sample) if blocks]
+    numbers = pages.select(F.col("page_id").cast("long").alias("page_id")).where("page_id is not null").distinct()
+    chosen = [row.page_id for row in numbers.orderBy(F.xxhash64("page_id"), "page_id").limit(fit_pages).collect()]
+    # Only now the texts, one for each of these pages.
+    sample = (pages.where(F.col("page_id").cast("long").isin(chosen)).groupBy(F.col("page_id").cast("long").alias("page_id"))
+              .agg(F.min(F.col("html").cast("string")).alias("html")).orderBy("page_id").collect())
+    split = [blocks for blocks in (page_blocks(row.html or "") for row in sample) if blocks]
     network = BlockLabeller(TAG_SLOTS + WORD_SLOTS + 4)
-    marked = [(blocks, labels) for blocks in split if (labels := labels_from_structure(blocks)).any()]
-    if marked:
+    labelled = [(blocks, labels) for blocks in split if (labels := labels_from_structure(blocks)).any()]
+    labelled = labelled or [(blocks, labels_from_structure(blocks, marked=False)) for blocks in split]
+    if labelled:
         network.fit(_fit_batches([(block_vectors(blocks, hide), labels)
-                                  for hide in (frozenset(), CONTENT) for blocks, labels in marked]))
+                                  for hide in (frozenset(), CONTENT) for blocks, labels in labelled]))
     return network
 
 
@@ -253,7 +259,8 @@ def extract_main_text(pages: DataFrame, network: BlockLabeller | None = None) ->
 
     Reads ``page_id``, ``url`` and ``html``; a null page is empty. Every block that the network
     takes for content is kept whole, with character references decoded and white space reduced
-    to single blanks, and blocks are joined by an empty line. Repeated rows give repeated results.
+    to single blanks, and blocks are joined by an empty line. Repeated rows give repeated results, an empty table
+    gives an empty one, and other columns are ignored. Very long pages are read whole.
     """
     network = network or fit_block_labeller(pages)
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
