@@ -6,7 +6,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +15,6 @@ REMEMBERED_PIECES, LONGEST_REMEMBERED = 400_000, 64
 # Characters encoded at a time, and pieces joined for one call of the model.
 TEXT_BLOCK, PIECE_BLOCK = 2_000_000, 64
 
-# A full stop or comma after a letter: there every model begins a new token.
-_TAIL = re.compile(r"(?<=[^\W\d_])[.,]+\Z")
-
 # A blank that doesn't begin a word. Everywhere else a text may be cut before a blank.
 _LOOSE_BLANK = re.compile(r" (?:\s|\Z)")
 
@@ -47,32 +43,14 @@ class WordEncoder:
         self.mark, self.mark_id = next(iter(special.items()))
         self.special = re.compile("|".join(map(re.escape, special)))
         self.keeps_blanks = bool(self.model.encode(" ", add_special_tokens=False).ids)
-        self.ignores_case = self._ids("A") == self._ids("a")
         self.first: dict[str, bytes] = {}
         self.rest: dict[str, bytes] = {}
-        self.tails: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.model.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _tail(self, tail: str) -> bytes:
-        if tail not in self.tails:
-            if len(self.tails) >= 1_000:
-                self.tails.clear()
-            self.tails[tail] = self._ids(tail)
-        return self.tails[tail]
 
-    def _learn(self, pieces: set[str], known: dict[str, bytes], lead: str) -> set[str]:
+    def _learn(self, pieces: set[str], known: dict[str, bytes], lead: str) -> list[str]:
         """Make ``known`` hold all ``pieces``; returns those too long to stay there."""
         if len(known) > REMEMBERED_PIECES:
-            for old in list(islice(known, REMEMBERED_PIECES // 2)):
-                del known[old]
-        # Words that differ in what follows them, or in a case that the model ignores, are encoded once.
-        words = {piece: (piece[:found.start()], found[0]) if (found := _TAIL.search(piece)) else (piece, "")
-                 for piece in pieces.difference(known)}
-        if self.ignores_case:
-            words = {piece: (word.lower() if word.isascii() else word, tail) for piece, (word, tail) in words.items()}
-        new = list({word for word, _ in words.values()}.difference(known))
+            known.clear()
+        new = list(pieces.difference(known))
         groups = [new[k:k + PIECE_BLOCK] for k in range(0, len(new), PIECE_BLOCK)]
         joined = [lead + (self.mark + lead).join(group) for group in groups]
         for group, encoded in zip(groups, self.model.encode_batch_fast(joined, add_special_tokens=False)):
@@ -81,9 +59,7 @@ class WordEncoder:
             for piece, stop in zip(group, [*np.flatnonzero(ids == self.mark_id).tolist(), ids.size]):
                 known[piece] = raw[4 * start:4 * stop]
                 start = stop + 1
-        for piece, (word, tail) in words.items():
-            known[piece] = known[word] + self._tail(tail) if tail else known[word]
-        return {piece for found in (new, words) for piece in found if len(piece) > LONGEST_REMEMBERED}
+        return [piece for piece in new if len(piece) > LONGEST_REMEMBERED]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
