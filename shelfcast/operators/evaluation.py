@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.metrics import metric_columns, metric_sql, valid_pair, wape_column
@@ -137,10 +137,11 @@ def bottom_up_coherence(runs: DataFrame, parents: DataFrame, tolerance: float =
 def weighted_rmsle(scored: DataFrame, weights: DataFrame) -> DataFrame:
     """Family-weighted RMSLE of date-by-family totals, per model and cutoff.
 
-    Totals sum the valid pairs of each date and family; weights that are missing,
-    negative or not finite drop the total; NULL when the weights sum to 0.
+    Totals sum the rows of each date and family that have a prediction, whether or not their
+    sales are known; weights that are missing, negative or not finite drop the total; NULL when
+    the weights sum to 0.
     """
-    ok = valid_pair("actual", "prediction")
+    ok = F.col("prediction").isNotNull() & ~F.isnan("prediction")
     totals = scored.groupBy("model", "cutoff", "date", "family").agg(
         F.sum(F.when(ok, F.col("actual"))).alias("actual"),
         F.sum(F.when(ok, F.col("prediction"))).alias("prediction"))
@@ -161,16 +162,23 @@ def fold_scores(scored: DataFrame) -> DataFrame:
 
 
 def validation_summary(scores: DataFrame, fold_cutoffs: list[dt.date]) -> DataFrame:
-    """Per candidate over its ``ok`` validation folds: mean and spread of WAPE, mean bias, MAE, RMSLE, promo WAPE."""
-    folds = scores.filter(F.col("cutoff").isin(*fold_cutoffs) & (F.col("status") == "ok"))
-    return folds.groupBy("model").agg(
-        F.avg("wape").alias("mean_wape"),
-        F.stddev_samp("wape").alias("std_wape"),
-        F.avg("bias").alias("mean_bias"),
-        F.avg("mae").alias("mean_mae"),
-        F.avg("rmsle").alias("mean_rmsle"),
-        F.avg("promo_wape").alias("mean_promo_wape"),
-        F.count_distinct("cutoff").alias("n_folds"),
+    """Per candidate over its ``ok`` validation folds: mean and spread of WAPE, mean bias, MAE, RMSLE, promo WAPE.
+
+    A candidate without such a fold stays, with ``n_folds`` 0 and NULL for the rest.
+    """
+    counts = F.col("cutoff").isin(*fold_cutoffs) & (F.col("status") == "ok")
+
+    def scored(name: str) -> Column:
+        return F.when(counts, F.col(name))
+
+    return scores.groupBy("model").agg(
+        F.avg(scored("wape")).alias("mean_wape"),
+        F.stddev_samp(scored("wape")).alias("std_wape"),
+        F.avg(scored("bias")).alias("mean_bias"),
+        F.avg(scored("mae")).alias("mean_mae"),
+        F.avg(scored("rmsle")).alias("mean_rmsle"),
+        F.avg(scored("promo_wape")).alias("mean_promo_wape"),
+        F.count_distinct(scored("cutoff")).alias("n_folds"),
     )
 
 

@@ -36,8 +36,21 @@ def local_session(app_name: str = "shelfcast", cores: int | str = "*",
     return spark
 
 
-def _warehouse(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+def shared_warehouse(master: str, warehouse: str, setting: str) -> str:
+    """The warehouse, unless a cluster would use Spark's default one, a folder that only the driver sees.
+
+    Raises ``ValueError`` naming the ``setting`` that would give a shared folder.
+    """
+    scheme, _, path = warehouse.rpartition(":")
+    default = os.path.abspath("spark-warehouse")
+    if master.split("[")[0] != "local" and scheme in ("", "file") and os.path.abspath("/" + path.lstrip("/")) == default:
+        raise ValueError(f"{master} needs shared storage: set {setting} or spark.sql.warehouse.dir")
+    return warehouse
+
+
+def _warehouse(spark: SparkSession, setting: str) -> str:
+    default = os.path.abspath("spark-warehouse")
+    return shared_warehouse(spark.sparkContext.master, spark.conf.get("spark.sql.warehouse.dir", default), setting)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -45,14 +58,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Uses the folder the cluster names in ``spark.checkpoint.dir`` (or one already set on
     the context). Only when neither exists does it fall back to a folder in the
-    warehouse, which on a cluster is shared storage as well.
+    warehouse; on a cluster that must be shared storage as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    target = configured or os.path.join(_warehouse(spark), "_shelfcast_checkpoints")
+    target = configured or os.path.join(_warehouse(spark, "spark.checkpoint.dir"), "_shelfcast_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
 
@@ -60,4 +73,4 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def results_dir(spark: SparkSession) -> str:
     """Where jobs land their result tables: ``spark.shelfcast.results.dir`` or the warehouse."""
     configured = spark.conf.get(RESULTS_DIR_CONF, None)
-    return configured or os.path.join(_warehouse(spark), "shelfcast_results")
+    return configured or os.path.join(_warehouse(spark, RESULTS_DIR_CONF), "shelfcast_results")

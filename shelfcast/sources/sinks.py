@@ -5,19 +5,16 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.session import results_dir
 
 
-# Files that one partition folder of a written table gets at most.
-FILES_PER_FOLDER = 4
-
-
 def spread_by(frame: DataFrame, columns: list[str]) -> DataFrame:
-    """Deal rows out by the columns a table is partitioned by, and each value over a few tasks."""
-    part = F.pmod(F.xxhash64(*frame.columns), F.lit(FILES_PER_FOLDER))
-    return frame.repartition(*columns, part)
+    """Deal rows out by the columns a table is partitioned by; large values are split over several tasks by size.
+
+    Adaptive execution cuts and joins the parts to ``spark.sql.adaptive.advisoryPartitionSizeInBytes``.
+    """
+    return frame.hint("rebalance", *columns)
 
 
 def write_result_table(frame: DataFrame, name: str, base_dir: str | None = None,
