@@ -1,26 +1,30 @@
 """Feature diagnostics: missingness, correlated pairs, screening, imputation and encoding, mutual information.
 
 Per-feature statistics work on the long form ``(feature, value)`` so one aggregation
-covers every feature; pairwise correlations are one wide aggregate of running sums
+covers every feature; pairwise correlations merge the moments of each task's rows
 (one pass over the table for all pairs). Only per-feature summaries reach the driver.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.quantiles import exact_quantiles
 from shelfcast.functions.sizing import broadcast_if_small
-from shelfcast.functions.stats import guarded_corr
 from shelfcast.operators.features import ROLLING_WINDOWS, SALES_LAGS
 from shelfcast.operators.panel import GRID_CTE
 
 MAX_MISSING_RATE = 0.95
 CORRELATION_THRESHOLD = 0.995
 MIN_MI_ROWS = 20
+# A column whose variance is a smaller share of its squared mean is constant but for rounding.
+ROUNDING = 1e-26
 
 
 def lag_window_features() -> list[str]:
@@ -51,21 +55,73 @@ def feature_missingness(table: DataFrame, features: list[str], max_missing: floa
     return stats.withColumn("keep", (F.col("missing_rate") <= max_missing) & (F.col("n_distinct") > 1))
 
 
+def merge_moments(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
+    """Combine the pair moments of two sets of rows (see :func:`pair_moments`)."""
+    (n, mean, square, cross), (m, other_mean, other_square, other_cross) = left, right
+    total = n + m
+    weight = np.divide(m, total, out=np.zeros_like(total), where=total > 0)
+    apart = other_mean - mean
+    between = n * weight
+    return (total, mean + apart * weight, square + other_square + apart * apart * between,
+            cross + other_cross + apart * apart.T * between)
+
+
+def pair_moments(values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Moments of every pair of columns over the rows where both are known (not NaN).
+
+    Returns four square matrices: the number of such rows; the mean of column i over them; the sum
+    of its squared distances from that mean; and the sum of products of both columns' distances.
+    """
+    known = ~np.isnan(values)
+    start = values[known.argmax(axis=0), np.arange(values.shape[1])]
+    start = np.where(np.isnan(start), 0.0, start)  # sums of distances from a value of the column stay small
+    apart, mask = np.where(known, values - start, 0.0), known.astype(np.float64)
+    n = mask.T @ mask
+    total = apart.T @ mask
+    mean = np.divide(total, n, out=np.zeros_like(total), where=n > 0)
+    return n, mean + start[:, None], (apart * apart).T @ mask - total * mean, apart.T @ apart - total * mean.T
+
+
+_MOMENTS = "feature_a string, feature_b string, n double, x double, y double, xx double, yy double, xy double"
+
+
 def pair_correlations(table: DataFrame, features: list[str]) -> DataFrame:
     """Pearson r on pairwise complete rows for every pair (a before b).
 
-    Each row is fanned out to one (pair, x, y) row per feature pair and reduced by a
-    grouped ``regr_*`` aggregate. The fan-out and the partial aggregate run in the same
-    code-generated stage, so only one small buffer per pair and partition is shuffled.
+    NULL when fewer than two rows are complete or either side is constant; NaN counts as missing.
+    Each task reduces its rows to one set of moments per pair by matrix products, so one pass
+    over the table serves all pairs and only those few rows are shuffled.
     """
-    pairs = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
-    if not pairs:
+    places = [(i, j) for i in range(len(features)) for j in range(i + 1, len(features))]
+    if not places:
         return table.sparkSession.createDataFrame([], "feature_a string, feature_b string, r double")
-    fanned = table.select(F.explode(F.array(*[
-        F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"),
-                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for a, b in pairs])).alias("_p")).select("_p.*")
-    return fanned.groupBy("feature_a", "feature_b").agg(guarded_corr("x", "y").alias("r"))
+    names = ([features[i] for i, _ in places], [features[j] for _, j in places])
+    first, second = np.array([i for i, _ in places], int), np.array([j for _, j in places], int)
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = None
+        for batch in batches:
+            if batch.num_rows:
+                part = pair_moments(np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns]))
+                found = part if found is None else merge_moments(found, part)
+        if found is not None:
+            n, mean, square, cross = found
+            columns = (n[first, second], mean[first, second], mean[second, first],
+                       square[first, second], square[second, first], cross[first, second])
+            yield pa.record_batch([pa.array(side, pa.string()) for side in names] + [pa.array(c) for c in columns],
+                                  ["feature_a", "feature_b", "n", "x", "y", "xx", "yy", "xy"])
+
+    parts = table.select(*[F.col(c).cast("double").alias(f"_{k}") for k, c in enumerate(features)]).mapInArrow(moments, _MOMENTS)
+    pair = Window.partitionBy("feature_a", "feature_b")
+    parts = parts.where("n > 0").withColumns({c: F.sum(F.col("n") * F.col(c)).over(pair) / F.sum("n").over(pair) for c in ("x", "y")}
+                                             | {"from_x": F.col("x"), "from_y": F.col("y")})
+    dx, dy = F.col("from_x") - F.col("x"), F.col("from_y") - F.col("y")
+    sums = parts.groupBy("feature_a", "feature_b").agg(
+        F.sum(F.col("xx") + F.col("n") * dx * dx).alias("xx"), F.sum(F.col("yy") + F.col("n") * dy * dy).alias("yy"),
+        F.sum(F.col("xy") + F.col("n") * dx * dy).alias("xy"),
+        *[(F.sum("n") * F.max(F.col(c) * F.col(c)) * ROUNDING).alias(f"least_{c}") for c in ("x", "y")])
+    varies = (F.col("xx") > F.col("least_x")) & (F.col("yy") > F.col("least_y"))
+    return sums.select("feature_a", "feature_b", F.when(varies, F.col("xy") / F.sqrt(F.col("xx") * F.col("yy"))).alias("r"))
 
 
 def correlated_pairs(table: DataFrame, features: list[str], threshold: float = CORRELATION_THRESHOLD) -> DataFrame:
