@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.sizing import broadcast_if_small
-from shelfcast.operators import (audit, baselines, diagnostics, drift, evaluation, features, models, panel,
-                                 point_in_time, profiling, reconciliation, replenishment, scope, statistical)
+from shelfcast.operators import (audit, baselines, diagnostics, drift, evaluation, features, intervals, item_grain, models,
+                                 panel, point_in_time, profiling, reconciliation, replenishment, scope, statistical)
+from shelfcast.operators import trading_gaps as gaps
 from shelfcast.sources import sales as sales_ops
 from shelfcast.sources import sinks
 from shelfcast.plans import forecasting
@@ -296,6 +297,24 @@ def forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.forecast_metrics(_scored(ctx))
 
 
+def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog")
+    return intervals.forecast_intervals(evaluation.attach_actuals(ctx.table("forecast_runs"), ctx.grid))
+
+
+def trading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog", "store_transactions")
+    return gaps.trading_gaps(ctx.table("sales_history"), ctx.table("store_transactions"), ctx.grid, ctx.history_end)
+
+
+def item_grain_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast the holdout item by item, land those forecasts, and compare their sums with family forecasts."""
+    ctx = _ctx(spark, tables_dir, "sales_history", "item_catalog")
+    by_item = sinks.write_result_table(
+        item_grain.item_forecasts(ctx.facts, ctx.table("item_catalog"), ctx.training_end, HORIZON), "item_forecasts")
+    return item_grain.compare_grains(by_item, ctx.grid, ctx.training_end, HORIZON)
+
+
 def segmented_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = _ctx(spark, tables_dir, "forecast_runs", "sales_history", "item_catalog")
     return evaluation.segmented_metrics(_scored(ctx))
