@@ -1,11 +1,12 @@
 """Where tables are written, and how their rows are dealt over files."""
 
 import os
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.session import shared_warehouse
+from shelfcast.session import results_dir, shared_warehouse
 from shelfcast.sources.sinks import write_result_table
 
 
@@ -34,3 +35,15 @@ def test_a_cluster_refuses_the_default_local_warehouse():
     assert shared_warehouse("local[8]", default, "spark.checkpoint.dir") == default
     for shared in ("hdfs://nodes/spark-warehouse", "file:/shared/warehouse", "/shared/warehouse"):
         assert shared_warehouse("yarn", shared, "spark.checkpoint.dir") == shared
+
+
+def test_a_cluster_with_the_default_warehouse_lands_results_beside_its_checkpoints():
+    def session(**settings):
+        return SimpleNamespace(sparkContext=SimpleNamespace(master="spark://host:7077"),
+                               conf={name.replace("_", "."): value for name, value in settings.items()})
+
+    assert results_dir(session(spark_checkpoint_dir="hdfs://nodes/kept")) == "hdfs://nodes/kept/shelfcast_results"
+    assert results_dir(session(spark_checkpoint_dir="hdfs://nodes/kept", spark_sql_warehouse_dir="hdfs://nodes/tables")
+                       ) == "hdfs://nodes/tables/shelfcast_results"
+    with pytest.raises(ValueError, match="spark.shelfcast.results.dir"):
+        results_dir(session())
