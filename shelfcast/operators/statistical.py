@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.sizing import spread_work
 from shelfcast.operators.panel import SERIES_KEYS
 
 SEASON = 7
@@ -119,7 +120,7 @@ def forecast_ets(grid: DataFrame, train_end: dt.date, horizon: int = 16, target:
         path, status = ets_fit_forecast(y, horizon)
         return _frame(key, train_end, path, status)
 
-    return _history(grid, train_end, target).groupBy(*SERIES_KEYS).applyInPandas(fit, OUTPUT_SCHEMA)
+    return spread_work(_history(grid, train_end, target), SERIES_KEYS).groupBy(*SERIES_KEYS).applyInPandas(fit, OUTPUT_SCHEMA)
 
 
 # ---------------------------------------------------------------- seasonal ARIMA(1,1,1)(1,0,1)_7
@@ -131,20 +132,21 @@ def _sarima_sse(d: np.ndarray, params: np.ndarray, season: int) -> tuple[np.ndar
     d_t = phi d_{t-1} + Phi d_{t-s} - phi Phi d_{t-s-1} + e_t + theta e_{t-1} + Theta e_{t-s} + theta Theta e_{t-s-1},
     with residuals before the first full lag set taken as 0.
     """
-    phi, theta, sphi, stheta = params.T
+    phi, theta, sphi, stheta = params.T.copy()
+    both_ar, both_ma = phi * sphi, theta * stheta
     k, n = len(params), len(d)
     lag = season + 1
-    resid = np.zeros((k, n))
+    resid = np.zeros((n, k))  # a day's residuals lie side by side
     sse = np.zeros(k)
     with np.errstate(over="ignore", invalid="ignore"):
         for t in range(lag, n):
-            ar = phi * d[t - 1] + sphi * d[t - season] - phi * sphi * d[t - lag]
-            ma = theta * resid[:, t - 1] + stheta * resid[:, t - season] + theta * stheta * resid[:, t - lag]
+            ar = phi * d[t - 1] + sphi * d[t - season] - both_ar * d[t - lag]
+            ma = theta * resid[t - 1] + stheta * resid[t - season] + both_ma * resid[t - lag]
             e = d[t] - ar - ma
-            resid[:, t] = e
+            resid[t] = e
             sse += e * e
     # a candidate whose residuals blow up is never chosen
-    return np.where(np.isfinite(sse), sse, np.inf), resid
+    return np.where(np.isfinite(sse), sse, np.inf), resid.T
 
 
 def sarima_fit_forecast(y: np.ndarray, horizon: int, season: int = SEASON) -> tuple[np.ndarray, str]:
@@ -191,7 +193,7 @@ def forecast_sarima(grid: DataFrame, train_end: dt.date, horizon: int = 16, targ
         path, status = sarima_fit_forecast(y, horizon)
         return _frame(key, train_end, path, status)
 
-    return _history(grid, train_end, target).groupBy(*SERIES_KEYS).applyInPandas(fit, OUTPUT_SCHEMA)
+    return spread_work(_history(grid, train_end, target), SERIES_KEYS).groupBy(*SERIES_KEYS).applyInPandas(fit, OUTPUT_SCHEMA)
 
 
 # ---------------------------------------------------------------- benchmark of the per-series models

@@ -13,3 +13,10 @@ def test_more_facts_go_to_more_tasks(spark, monkeypatch):
         largest = parts.groupBy("part").count().agg(F.max("count")).first()[0]
         assert largest <= 200
         assert parts.groupBy("item_nbr").agg(F.count_distinct("part").alias("n")).where("n > 1").isEmpty()
+
+
+def test_long_work_on_little_data_goes_to_all_cores(spark):
+    series = spark.range(1_000).select((F.col("id") % 500).alias("store_nbr"), "id")
+    parts = sizing.spread_work(series, ["store_nbr"]).select("store_nbr", F.spark_partition_id().alias("part"))
+    assert parts.select("part").distinct().count() >= 2 * spark.sparkContext.defaultParallelism
+    assert parts.distinct().count() == 500
