@@ -8,6 +8,7 @@ from shelfcast import jobs, session
 
 LANDED = {
     "raw_table_audit": "raw_table_audit",
+    "feature_table": "feature_lists",
 }
 
 
