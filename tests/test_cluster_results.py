@@ -9,6 +9,7 @@ from shelfcast import jobs, session
 LANDED = {
     "raw_table_audit": "raw_table_audit",
     "feature_table": "feature_lists",
+    "item_grain_backtest": "item_forecasts",
 }
 
 
