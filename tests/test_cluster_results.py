@@ -10,6 +10,7 @@ LANDED = {
     "raw_table_audit": "raw_table_audit",
     "feature_table": "feature_lists",
     "item_grain_backtest": "item_forecasts",
+    "item_plan_forecast": "item_plan_forecast",
 }
 
 
