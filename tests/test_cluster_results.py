@@ -11,6 +11,7 @@ LANDED = {
     "feature_table": "feature_lists",
     "item_grain_backtest": "item_forecasts",
     "item_plan_forecast": "item_plan_forecast",
+    "scope_selection": "scope_manifest",
 }
 
 
