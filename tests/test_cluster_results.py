@@ -12,6 +12,7 @@ LANDED = {
     "item_grain_backtest": "item_forecasts",
     "item_plan_forecast": "item_plan_forecast",
     "scope_selection": "scope_manifest",
+    "scoped_panel": "run_scope",
 }
 
 
