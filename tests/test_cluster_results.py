@@ -13,6 +13,7 @@ LANDED = {
     "item_plan_forecast": "item_plan_forecast",
     "scope_selection": "scope_manifest",
     "scoped_panel": "run_scope",
+    "typed_sales_load": "typed_sales_quarantine",
 }
 
 
