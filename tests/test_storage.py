@@ -38,12 +38,13 @@ def test_a_cluster_refuses_the_default_local_warehouse():
 
 
 def test_a_cluster_with_the_default_warehouse_lands_results_beside_its_checkpoints():
-    def session(**settings):
-        return SimpleNamespace(sparkContext=SimpleNamespace(master="spark://host:7077"),
+    def session(on_context=None, **settings):
+        return SimpleNamespace(sparkContext=SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: on_context),
                                conf={name.replace("_", "."): value for name, value in settings.items()})
 
     assert results_dir(session(spark_checkpoint_dir="hdfs://nodes/kept")) == "hdfs://nodes/kept/shelfcast_results"
     assert results_dir(session(spark_checkpoint_dir="hdfs://nodes/kept", spark_sql_warehouse_dir="hdfs://nodes/tables")
                        ) == "hdfs://nodes/tables/shelfcast_results"
+    assert results_dir(session("hdfs://nodes/context")) == "hdfs://nodes/context/shelfcast_results"
     with pytest.raises(ValueError, match="spark.shelfcast.results.dir"):
         results_dir(session())
